@@ -113,7 +113,7 @@ def filter_by_built_dictionary(spark: SparkSession, tables_dir: str) -> DataFram
 
 CHAT_DOCS_SQL = """
 SELECT record_id, record_time, value, txt,
-       CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS v
+       CASE WHEN json_valid(txt) THEN CASE WHEN json_type(txt) = 'OBJECT' THEN txt END END AS v
 FROM (SELECT DISTINCT record_id, record_time, value, decode(value) AS txt FROM chat_records)
 """
 

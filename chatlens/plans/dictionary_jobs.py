@@ -79,9 +79,9 @@ def dictionary_version_changes(spark: SparkSession, tables_dir: str) -> DataFram
 
 DICTIONARY_FILE_NAMES_SQL = """
 SELECT file_id, channel, version, written_at,
-  CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN
+  CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN
     list_distinct(list_transform(list_filter(json_extract(body, '$[*]'), lambda x: json_type(x) = 'VARCHAR'),
-                                 lambda x: json_extract_string(x, '$'))) END AS names
+                                 lambda x: json_extract_string(x, '$'))) END END AS names
 FROM dictionary_files
 """
 

@@ -78,7 +78,7 @@ SELECT record_id AS message_id, record_time,
   CASE WHEN json_type(v, '$.emotion') = 'VARCHAR' THEN json_extract_string(v, '$.emotion') END AS emotion
 FROM (
   SELECT record_id, record_time,
-         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS v
+         CASE WHEN json_valid(decode(value)) THEN CASE WHEN json_type(decode(value)) = 'OBJECT' THEN decode(value) END END AS v
   FROM (SELECT DISTINCT record_id, record_time, value FROM enriched_records)
 )
 """
