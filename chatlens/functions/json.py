@@ -27,14 +27,20 @@ def parse_any(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def object_or_null(doc: Column) -> Column:
+# Valid JSON text is an object exactly when its first non-blank character is
+# an opening brace; testing the text is cheaper than describing the document.
+OBJECT_START = r"^[ \t\n\r]*\{"
+ARRAY_START = r"^[ \t\n\r]*\["
+
+
+def object_or_null(doc: Column, text: Column) -> Column:
     """Keep a parsed document only when its top level is a JSON object."""
-    return F.when(F.schema_of_variant(doc).startswith("OBJECT"), doc)
+    return F.when(text.rlike(OBJECT_START), doc)
 
 
 def parse_object(text: Column) -> Column:
     """Parse JSON text and keep it only when it is one JSON object."""
-    return object_or_null(parse_any(text))
+    return object_or_null(parse_any(text), text)
 
 
 def json_type(doc: Column, key: str) -> Column:
@@ -75,3 +81,15 @@ def scalar_text(doc: Column, key: str) -> Column:
 
 def has_key(doc: Column, key: str) -> Column:
     return F.variant_get(doc, path_of(key), "variant").isNotNull()
+
+
+def compute_once(df, name: str, expr: Column):
+    """Add column ``name`` = ``expr``, evaluated once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected
+    expression into the filter, so a later ``where`` on a parsed field would
+    parse every record again (once per field it tests).  A generator's output
+    is never copied that way: producing the value by exploding a one-element
+    array keeps the parse in one place while filters still run early.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

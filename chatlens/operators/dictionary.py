@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.json import parse_any
+from chatlens.functions.json import ARRAY_START, parse_any
 
 # ---------------------------------------------------------------- JSON arrays
 
@@ -27,8 +27,7 @@ def string_elements(array_doc: Column) -> Column:
 
 def parse_array(text: Column) -> Column:
     """Parse JSON text and keep it only when it is a JSON array."""
-    doc = parse_any(text)
-    return F.when(F.schema_of_variant(doc).startswith("ARRAY"), doc)
+    return F.when(text.rlike(ARRAY_START), parse_any(text))
 
 
 def names_at(doc: Column, path: str) -> Column:

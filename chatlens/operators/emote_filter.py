@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.json import string_field
+from chatlens.functions.json import compute_once, string_field
 from chatlens.functions.text import tokens as split_tokens
 from chatlens.operators.messages import filter_content, with_doc
 from chatlens.sources.records import distinct_records
@@ -96,7 +96,7 @@ def prepare(records: DataFrame, channel_rule: str | None = None) -> DataFrame:
     ``channel_rule``: None (flat), "exact" (the value's channel string as is)
     or "lower" (lower-cased, as built dictionaries key channels by login).
     """
-    docs = with_doc(records).withColumn("_tokens", split_tokens(filter_content(F.col("_doc"))))
+    docs = compute_once(with_doc(records), "_tokens", split_tokens(filter_content(F.col("_doc"))))
     if channel_rule is not None:
         channel = string_field(F.col("_doc"), "channel")
         docs = docs.withColumn("_channel", F.lower(channel) if channel_rule == "lower" else channel)
@@ -110,8 +110,8 @@ def flag_emote_records(prepared: DataFrame, dictionary: Dictionary,
     channel = F.col("_channel") if "_channel" in prepared.columns else None
     if small is not None:
         global_names, keys = small
-        return prepared.withColumn("_has_emote", _set_predicate(F.col("_tokens"), channel,
-                                                                global_names, keys))
+        return compute_once(prepared, "_has_emote",
+                            _set_predicate(F.col("_tokens"), channel, global_names, keys))
     hits = _join_hits(prepared, dictionary)
     return (prepared.join(hits, "record_id", "left")
                     .withColumn("_has_emote", F.coalesce(F.col("_hit"), F.lit(False)))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.json import (boolean_field, json_type, parse_any, scalar_text,
-                                     string_field)
+from chatlens.functions.json import (boolean_field, compute_once, json_type, parse_object,
+                                     scalar_text, string_field)
 from chatlens.functions.text import tokens
 from chatlens.functions.time import parse_day_first_utc
 from chatlens.sources.records import distinct_records
@@ -23,12 +23,9 @@ TEXT_FIELDS = ("channel", "chatter_name", "timestamp", "content")
 
 def with_doc(records: DataFrame) -> DataFrame:
     """Add ``_text`` (value as UTF-8) and ``_doc`` (the value parsed, only when
-    it is a JSON object)."""
-    text = F.col("value").cast("string")
-    parsed = records.withColumn("_text", text).withColumn("_any", parse_any(F.col("_text")))
-    return (parsed.withColumn("_doc", F.when(F.schema_of_variant("_any").startswith("OBJECT"),
-                                             F.col("_any")))
-                  .drop("_any"))
+    it is a JSON object).  The parse runs once per record."""
+    text = records.withColumn("_text", F.col("value").cast("string"))
+    return compute_once(text, "_doc", parse_object(F.col("_text")))
 
 
 def filter_content(doc) -> F.Column:
@@ -98,11 +95,10 @@ def quarantine_malformed_records(records: DataFrame) -> DataFrame:
     The main path does not drop these records; this is a side table for
     inspection and repair.
     """
-    docs = with_doc(records)
-    rows = (docs.select("record_id",
-                        quarantine_reason(F.col("_doc"), F.col("_text")).alias("reason"),
-                        F.col("_text").alias("value"))
-                .where(F.col("reason").isNotNull()))
+    docs = compute_once(with_doc(records), "reason",
+                        quarantine_reason(F.col("_doc"), F.col("_text")))
+    rows = (docs.where(F.col("reason").isNotNull())
+                .select("record_id", "reason", F.col("_text").alias("value")))
     return distinct_records(rows)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.json import boolean_field, number_field, parse_object, string_field
+from chatlens.functions.json import (boolean_field, compute_once, number_field, parse_object,
+                                     string_field)
 from chatlens.functions.time import parse_iso_instant
 from chatlens.sources.records import distinct_records
 
@@ -41,9 +42,8 @@ def parse_enriched(records: DataFrame) -> DataFrame:
     and mistyped members are NULL; out-of-range scores and unknown labels are
     returned as they are.
     """
-    docs = records.select(
-        F.col("record_id").alias("message_id"), "record_time",
-        parse_object(F.col("value").cast("string")).alias("_doc"))
+    ids = records.select(F.col("record_id").alias("message_id"), "record_time", "value")
+    docs = compute_once(ids, "_doc", parse_object(F.col("value").cast("string")))
     return docs.select("message_id", "record_time", *enriched_columns_from(F.col("_doc")))
 
 
