@@ -46,9 +46,10 @@ class Dictionary:
     def scoped(self) -> bool:
         return "channel" in self.names.columns
 
-    def collect_if_small(self, limit: int = SET_LOOKUP_LIMIT):
+    def collect_if_small(self, limit: int | None = None):
         """(global names, scoped keys) on the driver, or None when the
         dictionary has more than ``limit`` entries."""
+        limit = SET_LOOKUP_LIMIT if limit is None else limit
         head = self.names.limit(limit + 1).collect()
         if len(head) > limit:
             return None
@@ -104,7 +105,7 @@ def prepare(records: DataFrame, channel_rule: str | None = None) -> DataFrame:
 
 
 def flag_emote_records(prepared: DataFrame, dictionary: Dictionary,
-                       limit: int = SET_LOOKUP_LIMIT) -> DataFrame:
+                       limit: int | None = None) -> DataFrame:
     """Add ``_has_emote`` to prepared records, choosing the plan by size."""
     small = dictionary.collect_if_small(limit)
     channel = F.col("_channel") if "_channel" in prepared.columns else None
@@ -138,9 +139,14 @@ def _join_hits(prepared: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def drop_emote_messages(records: DataFrame, dictionary: Dictionary,
                         channel_rule: str | None = None,
-                        columns=("record_id", "record_time", "value")) -> DataFrame:
-    """Records without any emote token, unchanged, each record_id once."""
-    flagged = flag_emote_records(prepare(records, channel_rule), dictionary)
+                        columns=("record_id", "record_time", "value"),
+                        set_lookup_limit: int | None = None) -> DataFrame:
+    """Records without any emote token, unchanged, each record_id once.
+
+    ``set_lookup_limit`` overrides the size up to which the set-lookup plan is
+    used (the join plan beyond it).
+    """
+    flagged = flag_emote_records(prepare(records, channel_rule), dictionary, set_lookup_limit)
     kept = flagged.where(~F.col("_has_emote"))
     out = [c if c != "channel" else F.col("_channel").alias("channel") for c in columns]
     return distinct_records(kept.select(*out))

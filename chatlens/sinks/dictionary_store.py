@@ -57,7 +57,8 @@ def publish_dictionary(spark: SparkSession, dictionary: DataFrame, target: str,
     folder = f"{target}/version={version}"
     rows = dictionary if "channel" in dictionary.columns else dictionary.withColumn(
         "channel", F.lit(None).cast("string"))
-    rows.select("channel", "emote").write.mode("errorifexists").parquet(f"{folder}/names")
+    rows = rows.select("channel", "emote").where(F.col("emote").isNotNull()).distinct()
+    rows.write.mode("errorifexists").parquet(f"{folder}/names")
     export_row(rows, version).write.mode("errorifexists").parquet(f"{folder}/export")
     write_marker(spark, f"{folder}/{COMPLETE}", str(version))
     return spark.read.parquet(f"{folder}/export")
