@@ -19,6 +19,7 @@ Per-channel dictionaries use the same two plans keyed by (channel, name).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,27 +69,45 @@ def scope_key_text(channel: str, name: str) -> str:
     return f"{len(channel)}:{channel}{name}"
 
 
-def scope_key(channel: Column, name: Column) -> Column:
-    return F.concat(F.length(channel).cast("string"), F.lit(":"), channel, name)
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = re.sub(r"[\x00-\x1f\x7f]", lambda m: "\\u%04x" % ord(m.group()), escaped)
+    return "'" + escaped + "'"
 
 
-def _set_predicate(tokens: Column, channel: Column | None, global_names, keys) -> Column:
-    """True when some token is an emote, using hashed set lookups."""
+def in_list_sql(expr: str, values) -> str:
+    """``expr IN (...)`` as SQL text; Spark turns a long list into a hashed InSet.
+
+    The list goes to the JVM as one piece of SQL text rather than one call per
+    value, which matters for dictionaries of many thousands of names.
+    """
+    if not values:
+        return "false"
+    return f"{expr} IN ({', '.join(sql_string(v) for v in values)})"
+
+
+def _match_sql(channel_col: str | None, global_names, keys) -> str:
+    """SQL lambda body: is token ``t`` an emote (globally or for the channel)?"""
     checks = []
     if global_names:
-        checks.append(lambda t: t.isin(global_names))
-    if keys and channel is not None:
-        checks.append(lambda t: scope_key(channel, t).isin(keys))
+        checks.append(in_list_sql("t", global_names))
+    if keys and channel_col is not None:
+        key = f"concat(cast(length({channel_col}) AS STRING), ':', {channel_col}, t)"
+        checks.append(in_list_sql(key, keys))
     if not checks:
-        return F.lit(False)
+        return "false"
+    return "coalesce(" + " OR ".join(checks) + ", false)"
+
+
+def _set_predicate(tokens_col: str, channel_col: str | None, global_names, keys) -> Column:
+    """True when some token is an emote, using hashed set lookups."""
+    return F.expr(f"exists({tokens_col}, t -> {_match_sql(channel_col, global_names, keys)})")
 
-    def any_check(t):
-        result = checks[0](t)
-        for check in checks[1:]:
-            result = result | check(t)
-        return F.coalesce(result, F.lit(False))
 
-    return F.exists(tokens, any_check)
+def matching_tokens(tokens_col: str, names) -> Column:
+    """The tokens (repeats kept) that equal one of ``names``."""
+    return F.expr(f"filter({tokens_col}, t -> {_match_sql(None, names, [])})")
 
 
 def prepare(records: DataFrame, channel_rule: str | None = None) -> DataFrame:
@@ -108,11 +127,11 @@ def flag_emote_records(prepared: DataFrame, dictionary: Dictionary,
                        limit: int | None = None) -> DataFrame:
     """Add ``_has_emote`` to prepared records, choosing the plan by size."""
     small = dictionary.collect_if_small(limit)
-    channel = F.col("_channel") if "_channel" in prepared.columns else None
+    channel = "_channel" if "_channel" in prepared.columns else None
     if small is not None:
         global_names, keys = small
         return compute_once(prepared, "_has_emote",
-                            _set_predicate(F.col("_tokens"), channel, global_names, keys))
+                            _set_predicate("_tokens", channel, global_names, keys))
     hits = _join_hits(prepared, dictionary)
     return (prepared.join(hits, "record_id", "left")
                     .withColumn("_has_emote", F.coalesce(F.col("_hit"), F.lit(False)))
@@ -160,8 +179,7 @@ def matched_emotes(records: DataFrame, dictionary: Dictionary) -> DataFrame:
         raise ValueError("matched_emotes needs a dictionary that fits a set lookup")
     names, _ = small
     prepared = prepare(records)
-    matches = F.filter("_tokens", lambda t: t.isin(names)) if names else F.array().cast("array<string>")
-    rows = (prepared.select("record_id", matches.alias("_m"))
+    rows = (prepared.select("record_id", matching_tokens("_tokens", names).alias("_m"))
                     .where(F.size("_m") > 0)
                     .select("record_id", F.array_sort(F.array_distinct("_m")).alias("emotes"),
                             F.size("_m").cast("long").alias("hits")))
@@ -193,7 +211,7 @@ def emote_usage_counts(records: DataFrame, dictionary: Dictionary) -> DataFrame:
         "record_id",
         string_field(doc, "channel").alias("channel"),
         string_field(doc, "chatter_name").alias("chatter_name"),
-        F.filter("_tokens", lambda t: t.isin(names)).alias("_m"))
+        matching_tokens("_tokens", names).alias("_m"))
         .where(F.size("_m") > 0))
     per_emote = per_record.select(
         "record_id", "channel", "chatter_name", "_m",

@@ -81,3 +81,48 @@ def metric_rollup_upsert(spark: SparkSession, tables_dir: str,
         merge_batch(spark, again, target, 0, bucket)
     return read_rollup(spark, target)
 
+
+
+# Reference SQL (DuckDB dialect) over views named after the landed tables.
+
+def _typed(source: str) -> str:
+    from chatlens.sources.enriched import TYPED_ENRICHED_SQL
+    return TYPED_ENRICHED_SQL.format(source=source)
+
+
+REPLAYED_ENRICHED_VALUES_SQL = """
+SELECT min(record_id) AS keep_id, count(*) AS copies, list_sort(list(record_id)) AS record_ids,
+       min(record_time) AS first_record_time
+FROM (SELECT DISTINCT record_id, record_time, value FROM enriched_records)
+GROUP BY value HAVING count(*) >= 2
+"""
+
+DEDUPE_ENRICHED_REPLAYS_SQL = _typed("""
+SELECT min(record_id) AS record_id, min(record_time) AS record_time, value
+FROM (SELECT DISTINCT record_id, record_time, value FROM enriched_records) GROUP BY value""")
+
+
+def _backfill_sql() -> str:
+    from chatlens.sources.enriched import ENRICHED_ROWS_SQL
+    return f"""
+SELECT message_id, is_subscriber, is_mod, channel, content, chatter_name, is_vip, is_broadcaster,
+       timestamp, sentiment, emotion, epoch_ms(timestamp) AS epoch_ms, CAST(timestamp AS DATE) AS date
+FROM ({ENRICHED_ROWS_SQL})
+"""
+
+
+BACKFILL_ENRICHED_HISTORY_SQL = _backfill_sql()
+
+
+def _rollup_sql() -> str:
+    from chatlens.sources.enriched import ENRICHED_ROWS_SQL
+    return f"""
+SELECT to_timestamp((epoch_us(timestamp) - (epoch_us(timestamp) % 30000000)) / 1000000) AS bucket_start,
+       channel, is_subscriber, emotion, count(*) AS messages, count(sentiment) AS scored,
+       sum(sentiment) AS sentiment_sum
+FROM ({ENRICHED_ROWS_SQL}) WHERE timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+
+METRIC_ROLLUP_UPSERT_SQL = _rollup_sql()

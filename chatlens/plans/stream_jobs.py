@@ -100,3 +100,48 @@ def live_metrics_stream(spark: SparkSession, tables_dir: str,
                                f"{work}/rollup", f"{work}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
     return live_metrics(spark, f"{work}/rollup")
+
+
+# Reference SQL (DuckDB dialect) for the enrichment with the default keyword
+# model: the first cue of its list among the tokens decides, blanks score 0.
+
+def _keyword_enrichment_sql() -> str:
+    from chatlens.models.lexicon import DEFAULT_CUES, NO_CUE
+    from chatlens.plans.chat_reports import _BLANK, _TOKENS, EMOTE_FILTER_SQL, PARSED_MESSAGES_SQL
+    score = " ".join(f"WHEN list_contains(tok, '{w}') THEN {s}" for w, s, _ in DEFAULT_CUES)
+    label = " ".join(f"WHEN list_contains(tok, '{w}') THEN '{e}'" for w, _, e in DEFAULT_CUES)
+    return f"""
+WITH kept AS ({EMOTE_FILTER_SQL}),
+pm AS (SELECT p.*, {_TOKENS.format('p.content')} AS tok
+       FROM ({PARSED_MESSAGES_SQL}) p JOIN kept ON p.message_id = kept.record_id)
+SELECT message_id, channel, content, chatter_name, is_subscriber, is_mod, is_vip, is_broadcaster,
+       timestamp, sent_at,
+       CASE WHEN {_BLANK} THEN 0.0 ELSE CASE {score} ELSE {NO_CUE[0]} END END::DOUBLE AS sentiment,
+       CASE WHEN {_BLANK} THEN 'neutral' ELSE CASE {label} ELSE '{NO_CUE[1]}' END END AS emotion,
+       NULL::VARCHAR AS classify_error
+FROM pm
+"""
+
+
+ENRICH_CHAT_STREAM_SQL = _keyword_enrichment_sql()
+
+CHAT_ANALYTICS_END_TO_END_SQL = f"""
+SELECT to_timestamp((epoch_us(timestamp) - (epoch_us(timestamp) % 30000000)) / 1000000) AS bucket_start,
+       avg(sentiment) AS avg_sentiment, count(*) AS messages
+FROM ({ENRICH_CHAT_STREAM_SQL}) GROUP BY 1
+"""
+
+
+def _feed_sql() -> str:
+    from chatlens.sources.enriched import ENRICHED_ROWS_SQL
+    return f"""
+SELECT message_id, chatter_name, strftime(timestamp, '%H:%M:%S') AS time,
+       '/static/images/' || url_encode(emotion) || '.png' AS icon,
+       CASE WHEN sentiment < 0 THEN 'rgb(255,' || floor(255.0 * (sentiment + 1) + 0.5)::BIGINT || ',0)'
+            WHEN sentiment >= 0 THEN 'rgb(' || floor(255.0 * (1 - sentiment) + 0.5)::BIGINT || ',255,0)' END AS color,
+       content
+FROM ({ENRICHED_ROWS_SQL})
+"""
+
+
+CHAT_FEED_STREAM_SQL = _feed_sql()

@@ -63,7 +63,7 @@ def read_enriched(enriched_records: DataFrame, columns=None) -> DataFrame:
 # The same rows in SQL over a view named enriched_records (DuckDB dialect).
 # JSON member types are checked the same way: strings from strings, booleans
 # from booleans, the score from numbers, the time from ISO text with a zone.
-ENRICHED_ROWS_SQL = """
+TYPED_ENRICHED_SQL = """
 SELECT record_id AS message_id, record_time,
   CASE WHEN json_type(v, '$.is_subscriber') = 'BOOLEAN' THEN json_extract(v, '$.is_subscriber')::BOOLEAN END AS is_subscriber,
   CASE WHEN json_type(v, '$.is_mod') = 'BOOLEAN' THEN json_extract(v, '$.is_mod')::BOOLEAN END AS is_mod,
@@ -79,6 +79,9 @@ SELECT record_id AS message_id, record_time,
 FROM (
   SELECT record_id, record_time,
          CASE WHEN json_valid(decode(value)) THEN CASE WHEN json_type(decode(value)) = 'OBJECT' THEN decode(value) END END AS v
-  FROM (SELECT DISTINCT record_id, record_time, value FROM enriched_records)
+  FROM ({source})
 )
 """
+
+ENRICHED_ROWS_SQL = TYPED_ENRICHED_SQL.format(
+    source="SELECT DISTINCT record_id, record_time, value FROM enriched_records")

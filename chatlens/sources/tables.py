@@ -14,9 +14,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text: parsing them is the main CPU cost.
+TEXT_TABLES = ("chat_records", "enriched_records", "model_replies", "ingest_requests")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A landed file with a single row group is one task however many cores
+    there are; a round-robin repartition lets the JSON parsing that follows
+    use them all.  Large inputs already have more splits than cores and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one landed table (Parquet file or folder of files)."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:

@@ -61,7 +61,13 @@ def start_enrich_stream(spark: SparkSession, records: DataFrame, dictionary: Dic
     kept = drop_emote_messages(records, dictionary)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        fan_out(spark, enrich_records(batch, backend), work, batch_id, history, topic)
+        # The batch feeds both the text lookup and the join back; keep it so
+        # the source and the dedupe state are read once.
+        batch.persist()
+        try:
+            fan_out(spark, enrich_records(batch, backend), work, batch_id, history, topic)
+        finally:
+            batch.unpersist()
 
     writer = (kept.writeStream.foreachBatch(run_batch)
                   .option("checkpointLocation", f"{work}/checkpoint"))

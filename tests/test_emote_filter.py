@@ -58,6 +58,13 @@ def test_dictionary_entries_are_data_not_patterns(spark):
     assert kept_ids(drop_emote_messages(df, flat(spark, [".*", "a.b"]))) == [1]
 
 
+def test_names_with_quotes_and_escapes(spark):
+    names = ["it's", "a\\b", "x\ny", "\u00e9t\u00e9", "\U0001F525", "%_", "\\'"]
+    df = records(spark, ["it's fine", "a\\b", "ete", "\u00e9t\u00e9", "hot \U0001F525", "%_", "ab",
+                         "\\'"])
+    assert kept_ids(drop_emote_messages(df, flat(spark, names))) == [2, 6]
+
+
 def test_empty_dictionary_keeps_everything(spark):
     df = records(spark, CASES)
     assert kept_ids(drop_emote_messages(df, flat(spark, []))) == list(range(len(CASES)))
