@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlens.operators.emote_filter import Dictionary, drop_emote_messages
 from chatlens.session import read_marker, write_marker
 from chatlens.sinks import dictionary_store as store
+from chatlens.sources.records import distinct_records
 from chatlens.streaming import apply_trigger
 
 
@@ -49,6 +50,6 @@ def start_filter_with_reload(spark: SparkSession, records: DataFrame, dictionary
         (kept.withColumn("dictionary_version", F.lit(version).cast("long"))
              .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
 
-    writer = (records.writeStream.foreachBatch(run_batch)
+    writer = (distinct_records(records).writeStream.foreachBatch(run_batch)
                      .option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
