@@ -199,3 +199,30 @@ def dashboard_snapshot(df: DataFrame, as_of, span: str = DEFAULT_SPAN,
                        bucket: str = DEFAULT_BUCKET, time_col: str = "timestamp") -> DataFrame:
     """The six metrics over the trailing span before ``as_of``."""
     return dashboard_metrics(trailing_range(df, as_of, span, time_col), bucket, time_col)
+
+
+def top_chatters(df: DataFrame, n: int = 10, by: Sequence[str] = ("channel",)) -> DataFrame:
+    """The ``n`` most active chatters of each group: rank, chatter_name, messages.
+
+    Ties go to the smaller name.  Counts are combined map-side first and the
+    per-group limit runs before the shuffle, so a channel with a large share of
+    chat and many chatters never sends all of them to one task.
+    """
+    counts = (df.where(F.col("chatter_name").isNotNull())
+                .groupBy(*by, "chatter_name").agg(F.count(F.lit(1)).alias("messages")))
+    order = Window.partitionBy(*by).orderBy(F.col("messages").desc(), F.col("chatter_name"))
+    return (counts.withColumn("rank", F.row_number().over(order))
+                  .where(F.col("rank") <= n)
+                  .select(*by, F.col("rank").cast("int").alias("rank"), "chatter_name", "messages"))
+
+
+def arrival_lag(df: DataFrame, late_after_seconds: int = 900, by: Sequence[str] = ("channel",),
+                arrived: str = "record_time", sent: str = "timestamp") -> DataFrame:
+    """Per group: records, timed (with a message time), late (arrived more than
+    ``late_after_seconds`` after it) and the largest lag in seconds."""
+    lag = (F.unix_micros(arrived) - F.unix_micros(sent)) / F.lit(1_000_000.0)
+    return (df.withColumn("_lag", lag).groupBy(*by)
+              .agg(F.count(F.lit(1)).alias("records"),
+                   F.count(sent).alias("timed"),
+                   F.count(F.when(F.col("_lag") > late_after_seconds, True)).alias("late"),
+                   F.max("_lag").alias("max_lag_seconds")))

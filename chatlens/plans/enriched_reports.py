@@ -210,3 +210,28 @@ SELECT 'subscriber_share', NULL, CAST(is_subscriber AS VARCHAR), count(*), count
 FROM r WHERE is_subscriber IS NOT NULL GROUP BY is_subscriber""")
 
 READ_ENRICHED_SQL = _over_enriched("SELECT * FROM e")
+
+
+def top_chatters_by_channel(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ten most active chatters of each channel (ties: smaller name)."""
+    return metrics.top_chatters(enriched(spark, tables_dir, ("channel", "chatter_name")), n)
+
+
+def enriched_arrival_lag_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late enriched records reach the topic after their message time, per
+    channel; sizes the live-metrics watermark (late means over 15 minutes)."""
+    return metrics.arrival_lag(enriched(spark, tables_dir, ("channel", "timestamp", "record_time")))
+
+
+TOP_CHATTERS_BY_CHANNEL_SQL = _over_enriched("""
+SELECT channel, rank::INTEGER AS rank, chatter_name, messages FROM (
+  SELECT channel, chatter_name, count(*) AS messages,
+         row_number() OVER (PARTITION BY channel ORDER BY count(*) DESC, chatter_name) AS rank
+  FROM e WHERE chatter_name IS NOT NULL GROUP BY channel, chatter_name)
+WHERE rank <= 10""")
+
+ENRICHED_ARRIVAL_LAG_BY_CHANNEL_SQL = _over_enriched("""
+SELECT channel, count(*) AS records, count(timestamp) AS timed,
+       count(*) FILTER (WHERE epoch(record_time) - epoch(timestamp) > 900) AS late,
+       max(epoch(record_time) - epoch(timestamp)) AS max_lag_seconds
+FROM e GROUP BY channel""")

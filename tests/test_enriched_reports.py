@@ -24,6 +24,8 @@ CASES = [
     (R.sentiment_color, R.SENTIMENT_COLOR_SQL),
     (R.recent_feed_per_channel, R.RECENT_FEED_PER_CHANNEL_SQL),
     (R.dashboard_snapshot, R.DASHBOARD_SNAPSHOT_SQL),
+    (R.top_chatters_by_channel, R.TOP_CHATTERS_BY_CHANNEL_SQL),
+    (R.enriched_arrival_lag_by_channel, R.ENRICHED_ARRIVAL_LAG_BY_CHANNEL_SQL),
 ]
 
 
