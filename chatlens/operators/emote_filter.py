@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.json import compute_once, string_field
 from chatlens.functions.text import tokens as split_tokens
-from chatlens.operators.messages import filter_content, with_doc
+from chatlens.operators.messages import filter_content, parsed_message_columns, with_doc
 from chatlens.sources.records import distinct_records
 
 SET_LOOKUP_LIMIT = 100_000
@@ -171,6 +171,14 @@ def drop_emote_messages(records: DataFrame, dictionary: Dictionary,
     return distinct_records(kept.select(*out))
 
 
+def kept_messages(records: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Parsed messages (as ``parse_messages`` gives them) of the records the
+    flat filter keeps; each record is parsed once for both steps."""
+    flagged = flag_emote_records(prepare(records), dictionary)
+    rows = flagged.where(~F.col("_has_emote")).select(*parsed_message_columns(F.col("_doc")))
+    return distinct_records(rows, "message_id")
+
+
 def matched_emotes(records: DataFrame, dictionary: Dictionary) -> DataFrame:
     """record_id, emotes (distinct, sorted), hits (matching tokens with repeats)
     for every record the flat filter drops."""

@@ -57,17 +57,23 @@ def message_columns(doc) -> list:
     ]
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
-    """message_id, channel, chatter_name, four flags, content, timestamp
-    (record time), sent_at (payload time read as UTC), malformed."""
-    docs = with_doc(records)
-    doc = F.col("_doc")
-    rows = docs.select(
+def parsed_message_columns(doc) -> list:
+    """message_id, the typed fields, timestamp (record time), sent_at and
+    malformed, from records that carry ``_doc``."""
+    return [
         F.col("record_id").alias("message_id"),
         *message_columns(doc),
         F.col("record_time").alias("timestamp"),
         parse_day_first_utc(string_field(doc, "timestamp")).alias("sent_at"),
-        doc.isNull().alias("malformed"))
+        doc.isNull().alias("malformed"),
+    ]
+
+
+def parse_messages(records: DataFrame) -> DataFrame:
+    """message_id, channel, chatter_name, four flags, content, timestamp
+    (record time), sent_at (payload time read as UTC), malformed."""
+    docs = with_doc(records)
+    rows = docs.select(*parsed_message_columns(F.col("_doc")))
     return distinct_records(rows, "message_id")
 
 

@@ -53,8 +53,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream of newly arriving files."""
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    landed = spark.read.parquet(path)
+    reader = spark.readStream.schema(landed.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(spark, path))
+    stream = reader.parquet(stream_source_path(spark, path))
+    # Landed files that split into fewer tasks than cores are spread the same
+    # way as in batch reads (see ``spread``).
+    cores = spark.sparkContext.defaultParallelism
+    if name in TEXT_TABLES and landed.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream

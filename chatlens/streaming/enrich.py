@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlens.operators.emote_filter import Dictionary, drop_emote_messages
+from chatlens.operators.emote_filter import Dictionary, kept_messages
 from chatlens.operators.history import encode_enriched, history_rows
 from chatlens.operators.messages import parse_messages
-from chatlens.operators.scoring import classify, score_replies
+from chatlens.operators.scoring import classify_scores
 from chatlens.session import path_exists, write_marker
 from chatlens.sinks.history import write_history
 from chatlens.sinks.topic import write_topic
@@ -29,8 +29,7 @@ ENRICHED_STREAM_COLUMNS = ("message_id", "channel", "content", "chatter_name", "
 def enrich_messages(messages: DataFrame, backend) -> DataFrame:
     """Parsed messages -> enriched rows.  Blank text scores 0/neutral without a
     model call; every other distinct text is sent once."""
-    scored = score_replies(classify(messages, backend))
-    return scored.select(*ENRICHED_STREAM_COLUMNS)
+    return classify_scores(messages, backend).select(*ENRICHED_STREAM_COLUMNS)
 
 
 def enrich_records(kept_records: DataFrame, backend) -> DataFrame:
@@ -57,15 +56,19 @@ def fan_out(spark: SparkSession, enriched: DataFrame, work: str, batch_id: int,
 def start_enrich_stream(spark: SparkSession, records: DataFrame, dictionary: Dictionary,
                         backend, work: str, history: str, topic: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Raw chat stream -> emote filter -> scoring -> history and enriched topic."""
-    kept = drop_emote_messages(records, dictionary)
+    """Raw chat stream -> emote filter -> scoring -> history and enriched topic.
+
+    Records are parsed once, in the same pass as the emote filter; the kept
+    messages travel through the stream dedupe already typed.
+    """
+    kept = kept_messages(records, dictionary)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds both the text lookup and the join back; keep it so
         # the source and the dedupe state are read once.
         batch.persist()
         try:
-            fan_out(spark, enrich_records(batch, backend), work, batch_id, history, topic)
+            fan_out(spark, enrich_messages(batch, backend), work, batch_id, history, topic)
         finally:
             batch.unpersist()
 

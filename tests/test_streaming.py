@@ -92,7 +92,8 @@ def test_enrich_stream_fans_out_consistently(spark, tmp_path):
                         topic, DRAIN).awaitTermination()
     rows = {r["message_id"]: r for r in read_enriched_history(spark, history).collect()}
     assert sorted(rows) == [1, 3, 4, 5, 6]
-    assert (rows[1]["sentiment"], rows[1]["emotion"]) == (0.75, "happy")
+    assert (rows[1]["sentiment"], rows[1]["emotion"], rows[1]["classify_error"]) == (
+        0.75, "happy", None)
     assert (rows[3]["sentiment"], rows[3]["emotion"], rows[3]["classify_error"]) == (0.0, "neutral", None)
     values = spark.read.parquet(topic)
     assert sorted(r["message_id"] for r in values.collect()) == sorted(rows)
