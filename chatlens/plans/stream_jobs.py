@@ -20,7 +20,8 @@ from chatlens.session import new_work_dir
 from chatlens.sinks import dictionary_store as store
 from chatlens.sources.tables import read_table, stream_table
 from chatlens.streaming.emote_filter import start_emote_filter, start_filter_with_reload
-from chatlens.streaming.enrich import read_enriched_history, start_enrich_stream
+from chatlens.operators.emote_filter import kept_messages
+from chatlens.streaming.enrich import enrich_messages, read_enriched_history, start_enrich_stream
 from chatlens.streaming.feed import start_chat_feed
 from chatlens.streaming.live_metrics import live_metrics, start_live_metrics
 
@@ -70,8 +71,15 @@ def enrich_chat_stream(spark: SparkSession, tables_dir: str, backend=None,
 def chat_analytics_end_to_end(spark: SparkSession, tables_dir: str,
                               bucket: str = metrics.DEFAULT_BUCKET, backend=None) -> DataFrame:
     """How sentiment moves in emote-free chat: raw records through the emote
-    filter and scoring to epoch-aligned buckets of record time."""
-    enriched = enrich_chat_stream(spark, tables_dir, backend)
+    filter and scoring to epoch-aligned buckets of record time.
+
+    The same operators as the enrichment stream, run as one batch plan over
+    the landed records: each record is parsed once, emote messages are dropped
+    before any model call, each distinct text is scored once.
+    """
+    kept = kept_messages(read_table(spark, tables_dir, "chat_records"),
+                         flat_dictionary_from_files(spark, tables_dir))
+    enriched = enrich_messages(kept, backend or LexiconBackend())
     return metrics.sentiment_over_time(enriched, bucket)
 
 
