@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chatlens.operators import history as H
 from chatlens.operators.metrics import DEFAULT_BUCKET
 from chatlens.session import new_work_dir
+from chatlens.sinks import write_once
 from chatlens.sinks.history import write_history
-from chatlens.sinks.rollup import read_rollup
+from chatlens.sinks.rollup import compact, read_rollup
 from chatlens.sources.enriched import read_enriched
 from chatlens.sources.tables import read_table
 from chatlens.streaming.live_metrics import merge_batch
@@ -26,9 +27,9 @@ def replayed_enriched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_enriched_replays(spark: SparkSession, tables_dir: str,
                             target: str | None = None) -> DataFrame:
     """Write history without restart replays (one row per distinct value) and
-    return it; a rerun overwrites the same table."""
+    return it; a rerun finds the table complete and leaves it as it is."""
     target = target or new_work_dir(spark, "deduped-history")
-    H.dedupe_replays(_landed(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    write_once(H.dedupe_replays(_landed(spark, tables_dir)), target)
     return spark.read.parquet(target)
 
 
@@ -36,8 +37,8 @@ def backfill_enriched_history(spark: SparkSession, tables_dir: str,
                               target: str | None = None) -> DataFrame:
     """Load the landed enriched topic into the date-partitioned history table.
 
-    Each date partition is replaced as a whole, so a rerun or a restart after a
-    failure leaves one row per record.
+    The table is written once; a rerun or a restart finds it complete and adds
+    no rows.
     """
     target = target or new_work_dir(spark, "history")
     write_history(H.history_rows(read_enriched(_landed(spark, tables_dir))), target)
@@ -67,8 +68,9 @@ def fan_out(spark: SparkSession, tables_dir: str, work: str | None = None) -> Da
 def metric_rollup_upsert(spark: SparkSession, tables_dir: str,
                          bucket: str = DEFAULT_BUCKET, target: str | None = None) -> DataFrame:
     """Merge the enriched history into the rollup table one topic partition at
-    a time (newest partition first, then the others), merge one of them a
-    second time, and return the rollup; it equals one aggregation over all."""
+    a time (newest partition first), compact after the first merge, merge the
+    first partition a second time, and return the rollup; it equals one
+    aggregation over all rows."""
     target = target or new_work_dir(spark, "rollup")
     landed = _landed(spark, tables_dir)
     partitions = sorted((r[0] for r in landed.select("kafka_partition").distinct().collect()),
@@ -76,13 +78,14 @@ def metric_rollup_upsert(spark: SparkSession, tables_dir: str,
     for batch_id, partition in enumerate(partitions):
         rows = read_enriched(landed.where(F.col("kafka_partition") == partition))
         merge_batch(spark, rows, target, batch_id, bucket)
+        if batch_id == 0:
+            compact(spark, target)
     if partitions:
         again = read_enriched(landed.where(F.col("kafka_partition") == partitions[0]))
         merge_batch(spark, again, target, 0, bucket)
     return read_rollup(spark, target)
 
 
-
 # Reference SQL (DuckDB dialect) over views named after the landed tables.
 
 def _typed(source: str) -> str:

@@ -1 +1,36 @@
-"""Writers: versioned dictionary store, history table, topic files, rollups."""
+"""Writers: versioned dictionary store, history table, topic folders, rollups.
+
+Every writer is write-once per output folder: a folder that already holds a
+complete write (Spark's ``_SUCCESS`` marker) is left as it is, so re-running a
+job or replaying a micro-batch is a no-op instead of a second copy, and no
+writer ever deletes or replaces files it did not create in the same run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from chatlens.session import path_exists
+
+
+class IncompleteOutputError(RuntimeError):
+    """An output folder exists but its earlier write never completed."""
+
+
+def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=(),
+               options: dict | None = None) -> bool:
+    """Write ``df`` to ``folder`` unless a complete write is already there.
+
+    Returns True when it wrote.  A folder without the completion marker is
+    left for inspection and reported, never overwritten.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return False
+    if path_exists(spark, folder):
+        raise IncompleteOutputError(f"{folder} holds an incomplete earlier write")
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
+    return True

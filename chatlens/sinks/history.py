@@ -1,27 +1,23 @@
 """The date-partitioned history table of enriched messages.
 
-Writes replace whole partitions (dynamic partition overwrite), so re-running a
-batch or a backfill replaces its rows instead of appending a second copy.
-Streaming batches add their batch id as a second partition level, which makes
-each micro-batch's write idempotent without touching other batches.
+A backfill writes the table once; a stream writes each micro-batch into its
+own ``batch_id=N`` folder, partitioned by ``date`` below it.  Reading the
+table folder discovers both partition columns, so filters on ``date`` still
+prune.  Writes are write-once (see ``chatlens.sinks.write_once``): a replayed
+batch or a rerun adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from chatlens.sinks import write_once
 
-def write_history(rows: DataFrame, target: str, batch_id: int | None = None) -> None:
+
+def write_history(rows: DataFrame, target: str, batch_id: int | None = None) -> bool:
     """Write history rows (with a ``date`` column) into ``target``."""
-    partitions = ["date"]
-    if batch_id is not None:
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        partitions.append("batch_id")
-    (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions)
-         .parquet(target))
+    folder = target if batch_id is None else f"{target}/batch_id={batch_id}"
+    return write_once(rows, folder, partition_by=("date",))
 
 
 def read_history(spark, target: str) -> DataFrame:

@@ -1,81 +1,95 @@
-"""Keyed upserts into a date-partitioned metric table.
+"""Mergeable metric rollups.
 
-A merge reads only the ``date`` partitions the batch touches, combines them
-with the batch by key (NULL keys group together) and overwrites just those
-partitions.  Two merge rules exist:
+A rollup is a table of keyed partial aggregates (messages, scored count and
+score sum) that add up.  Each batch's partial rollup is written once into its
+own folder ``batches/batch_id=N``: merging the same batch again finds the
+folder complete and changes nothing, and nothing is rewritten in place.
+Reading sums the partials by key (NULL keys group together), so late rows
+update their old bucket.
 
-* ``add``: the batch holds partial counts that are added to the stored ones
-  (late rows update their old bucket).  Each stored row remembers the batch ids
-  merged into it, so merging the same batch again changes nothing.
-* ``replace``: the batch holds the latest full value of each key (a streaming
-  aggregate in update mode) and replaces the stored row.
-
-The merged partitions are checkpointed before the overwrite, which cuts the
-lineage to the files being replaced.
+``compact`` folds every merged batch into a new snapshot
+``compacted/version=K`` whose completion marker lists the batches it holds;
+readers take the newest snapshot plus only the batches after it, so the read
+cost stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.functions.time import utc_date
-from chatlens.session import checkpoint_root, path_exists
+from chatlens.session import list_dir, path_exists, read_marker, write_marker
+from chatlens.sinks import write_once
 
+KEYS = ("bucket_start", "channel", "is_subscriber", "emotion")
 MEASURES = ("messages", "scored", "sentiment_sum")
+COMPLETE = "_COMPLETE"
+
+
+def add_batch(partial: DataFrame, target: str, batch_id: int) -> bool:
+    """Merge one batch's partial rollup; a batch already merged is skipped."""
+    return write_once(partial, f"{target}/batches/batch_id={batch_id}")
+
+
+def merged_batches(spark: SparkSession, target: str) -> list[int]:
+    found = []
+    for name in list_dir(spark, f"{target}/batches"):
+        match = re.fullmatch(r"batch_id=(\d+)", name)
+        if match and path_exists(spark, f"{target}/batches/{name}/_SUCCESS"):
+            found.append(int(match.group(1)))
+    return sorted(found)
+
+
+def latest_snapshot(spark: SparkSession, target: str):
+    """(version, batch ids it holds) of the newest complete snapshot, or None."""
+    best = None
+    for name in list_dir(spark, f"{target}/compacted"):
+        match = re.fullmatch(r"version=(\d+)", name)
+        if not match:
+            continue
+        manifest = read_marker(spark, f"{target}/compacted/{name}/{COMPLETE}")
+        if manifest is None:
+            continue
+        version = int(match.group(1))
+        if best is None or version > best[0]:
+            covered = {int(x) for x in manifest.split(",") if x}
+            best = (version, covered)
+    return best
+
+
+def read_rollup(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
+                measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The rollup: one row per key with the measures summed over all batches."""
+    parts = []
+    snapshot = latest_snapshot(spark, target)
+    covered = set()
+    if snapshot is not None:
+        version, covered = snapshot
+        parts.append(spark.read.parquet(f"{target}/compacted/version={version}/rows")
+                          .select(*keys, *measures))
+    pending = [b for b in merged_batches(spark, target) if b not in covered]
+    if pending:
+        batches = spark.read.parquet(f"{target}/batches").where(F.col("batch_id").isin(pending))
+        parts.append(batches.select(*keys, *measures))
+    if not parts:
+        raise FileNotFoundError(f"no merged batch under {target}")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def _null_safe_sum(a, b):
-    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
-        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-
-
-def upsert(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
-           batch_id: int, rule: str = "add", measures: Sequence[str] = MEASURES,
-           time_key: str = "bucket_start") -> None:
-    """Merge ``batch`` (keys + measures) into the table at ``target``."""
-    checkpoint_root(spark)
-    batch = batch.withColumn("date", utc_date(F.col(time_key)))
-    touched = [r["date"] for r in batch.select("date").distinct().collect()]
-    if not touched:
-        return
-    incoming = (batch.withColumn("batch_ids", F.array(F.lit(batch_id).cast("long")))
-                     .withColumn("_new", F.lit(True)))
-    if path_exists(spark, target):
-        stored = (spark.read.parquet(target).where(F.col("date").isin(touched))
-                       .select(*keys, *measures, "batch_ids", "date")
-                       .withColumn("_new", F.lit(False)))
-        rows = stored.unionByName(incoming.select(*stored.columns))
-    else:
-        rows = incoming.select(*keys, *measures, "batch_ids", "date", "_new")
-
-    seen = F.coalesce(F.max(F.when(~F.col("_new"), F.array_contains("batch_ids", batch_id))),
-                      F.lit(False))
-    aggs = [seen.alias("_seen"), F.max(F.col("_new").cast("int")).alias("_has_new"),
-            F.flatten(F.collect_list(F.when(~F.col("_new"), F.col("batch_ids")))).alias("_ids")]
-    for m in measures:
-        aggs.append(F.sum(F.when(~F.col("_new"), F.col(m))).alias(f"_old_{m}"))
-        aggs.append(F.sum(F.when(F.col("_new"), F.col(m))).alias(f"_new_{m}"))
-    merged = rows.groupBy(*keys, "date").agg(*aggs)
-    take_new = (F.col("_has_new") == 1) & ~F.col("_seen")
-    out = [*keys]
-    for m in measures:
-        old, new = F.col(f"_old_{m}"), F.col(f"_new_{m}")
-        if rule == "add":
-            value = F.when(take_new, _null_safe_sum(old, new)).otherwise(old)
-        else:
-            value = F.when(F.col("_has_new") == 1, new).otherwise(old)
-        out.append(value.alias(m))
-    ids = F.when(take_new, F.array_union(F.col("_ids"), F.array(F.lit(batch_id).cast("long")))) \
-           .otherwise(F.col("_ids"))
-    result = merged.select(*out, F.array_distinct(ids).alias("batch_ids"), "date")
-    result = result.checkpoint(eager=True)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("date").parquet(target))
-
-
-def read_rollup(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table without its bookkeeping columns."""
-    return spark.read.parquet(target).drop("batch_ids", "date")
+def compact(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
+            measures: Sequence[str] = MEASURES) -> int:
+    """Write the current rollup as a new snapshot version; return its number."""
+    batches = merged_batches(spark, target)
+    used = [int(n.split("=")[1]) for n in list_dir(spark, f"{target}/compacted")
+            if re.fullmatch(r"version=\d+", n)]
+    version = (max(used) if used else 0) + 1
+    folder = f"{target}/compacted/version={version}"
+    write_once(read_rollup(spark, target, keys, measures), f"{folder}/rows")
+    write_marker(spark, f"{folder}/{COMPLETE}", ",".join(str(b) for b in batches))
+    return version

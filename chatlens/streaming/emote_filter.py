@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlens.operators.emote_filter import Dictionary, drop_emote_messages
 from chatlens.session import read_marker, write_marker
 from chatlens.sinks import dictionary_store as store
+from chatlens.sinks import write_once
 from chatlens.sources.records import distinct_records
 from chatlens.streaming import apply_trigger
 
@@ -35,8 +36,8 @@ def start_filter_with_reload(spark: SparkSession, records: DataFrame, dictionary
     Each micro-batch reads the store's highest complete version, so a version
     published while the query runs applies from the next batch on and earlier
     output is not revised.  The version used is recorded per batch id, so a
-    replayed batch is filtered exactly as before; its output folder is
-    overwritten, never appended twice.
+    replayed batch is filtered exactly as before; its output folder is written
+    once, so a replay adds nothing.
     """
     ledger = f"{checkpoint}/dictionary_versions"
 
@@ -47,8 +48,8 @@ def start_filter_with_reload(spark: SparkSession, records: DataFrame, dictionary
             write_marker(spark, f"{ledger}/{batch_id}", str(version))
         names = store.read_version(spark, dictionary_store, version)
         kept = drop_emote_messages(batch, Dictionary(names.select("emote").distinct()))
-        (kept.withColumn("dictionary_version", F.lit(version).cast("long"))
-             .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+        write_once(kept.withColumn("dictionary_version", F.lit(version).cast("long")),
+                   f"{sink}/batch_id={batch_id}")
 
     writer = (distinct_records(records).writeStream.foreachBatch(run_batch)
                      .option("checkpointLocation", checkpoint))

@@ -16,7 +16,7 @@ from chatlens.operators.emote_filter import Dictionary, kept_messages
 from chatlens.operators.history import encode_enriched, history_rows
 from chatlens.operators.messages import parse_messages
 from chatlens.operators.scoring import classify_scores
-from chatlens.session import path_exists, write_marker
+from chatlens.sinks import write_once
 from chatlens.sinks.history import write_history
 from chatlens.sinks.topic import write_topic
 from chatlens.streaming import apply_trigger
@@ -41,14 +41,12 @@ def fan_out(spark: SparkSession, enriched: DataFrame, work: str, batch_id: int,
             history: str, topic: str) -> None:
     """Stage ``enriched`` once under ``batch_id``, then write both sinks from it.
 
-    Re-running the same batch id reuses the staged rows and overwrites the
-    batch's history partitions and topic folder, so no sink gets duplicates.
+    Re-running the same batch id finds the staged rows and both sink folders
+    complete and writes nothing again, so no sink gets duplicates.
     """
     staged = f"{work}/staged/batch_id={batch_id}"
-    if not path_exists(spark, f"{staged}/_COMPLETE"):
-        enriched.write.mode("overwrite").parquet(f"{staged}/rows")
-        write_marker(spark, f"{staged}/_COMPLETE", str(batch_id))
-    rows = spark.read.parquet(f"{staged}/rows")
+    write_once(enriched, staged)
+    rows = spark.read.parquet(staged)
     write_history(history_rows(rows), history, batch_id)
     write_topic(encode_enriched(rows), topic, batch_id)
 

@@ -3,10 +3,10 @@
 Each refresh (30 seconds by default) takes the newly landed enriched records,
 drops landed copies (streaming dedupe whose state the 15-minute watermark on
 record time bounds), aggregates the batch into a partial rollup keyed by
-(bucket, channel, subscriber flag, emotion) and adds it to a date-partitioned
-rollup table by key.  Late rows therefore update their old bucket instead of
-being lost, a replayed batch is not counted twice, and the six metrics are
-derived from sums, never by averaging averages.
+(bucket, channel, subscriber flag, emotion) and merges it into a rollup
+table (see ``chatlens.sinks.rollup``).  Late rows therefore update their old
+bucket instead of being lost, a replayed batch is not counted twice, and the
+six metrics are derived from sums, never by averaging averages.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators.metrics import DEFAULT_BUCKET, _shares, rollup
-from chatlens.sinks.rollup import read_rollup, upsert
+from chatlens.sinks.rollup import add_batch, read_rollup
 from chatlens.sources.enriched import parse_enriched
 from chatlens.streaming import apply_trigger
 
@@ -26,7 +26,7 @@ KEYS = ("bucket_start", "channel", "is_subscriber", "emotion")
 def merge_batch(spark: SparkSession, enriched: DataFrame, rollup_table: str, batch_id: int,
                 bucket: str = DEFAULT_BUCKET) -> None:
     """Add one batch of typed enriched rows to the rollup table."""
-    upsert(spark, rollup(enriched, bucket), rollup_table, KEYS, batch_id, rule="add")
+    add_batch(rollup(enriched, bucket), rollup_table, batch_id)
 
 
 def start_live_metrics(spark: SparkSession, enriched_records: DataFrame, rollup_table: str,

@@ -4,7 +4,8 @@ Chat rows below are made up for the tests.
 """
 
 import json
-import uuid
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def test_enrich_stream_fans_out_consistently(spark, tmp_path):
     assert parsed == {rows[m]["content"] for m in rows}
 
 
-def test_failed_delivery_is_repaired_by_replay(spark, tmp_path):
+def test_failed_delivery_is_repaired_by_replay(spark, tmp_path, monkeypatch):
     from chatlens.streaming.enrich import fan_out
     enriched = spark.createDataFrame(
         [(1, "c", "hi", None, True, False, False, False, None, None, 0.5, "happy", None)],
@@ -110,6 +111,17 @@ def test_failed_delivery_is_repaired_by_replay(spark, tmp_path):
         "sent_at timestamp, sentiment double, emotion string, classify_error string"
     ).withColumn("timestamp", F.current_timestamp())
     work = str(tmp_path / "work")
+    import chatlens.streaming.enrich as enrich_module
+
+    def broken_topic(*args, **kwargs):
+        raise OSError("topic unavailable")
+
+    real_topic = enrich_module.write_topic
+    monkeypatch.setattr(enrich_module, "write_topic", broken_topic)
+    with pytest.raises(OSError):
+        fan_out(spark, enriched, work, 0, f"{work}/history", f"{work}/topic")
+    assert spark.read.parquet(f"{work}/history").count() == 1
+    monkeypatch.setattr(enrich_module, "write_topic", real_topic)
     fan_out(spark, enriched, work, 0, f"{work}/history", f"{work}/topic")
     fan_out(spark, enriched, work, 0, f"{work}/history", f"{work}/topic")
     assert spark.read.parquet(f"{work}/history").count() == 1
