@@ -6,4 +6,6 @@ the chat-completion shape ``{"choices": [{"message": {"content": "..."}}]}``
 where the content is JSON text with ``sentiment`` and ``emotion``.
 """
 
-from chatlens.models.lexicon import LexiconBackend  # noqa: F401
+from chatlens.models.lexicon import LexiconBackend
+
+__all__ = ["LexiconBackend"]

@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from chatlens.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
@@ -17,6 +15,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from chatlens.session import build_session
+
     work = tempfile.mkdtemp(prefix="chatlens-tests-")
     session = build_session("local[8]", app_name="chatlens-tests", extra={
         "spark.ui.enabled": "false",
