@@ -34,9 +34,27 @@ def local_wall_clock(ts: Column, tz: str) -> Column:
     return F.convert_timezone(None, F.lit(tz), ts.cast("timestamp_ntz"))
 
 
+def _clock_fields(wall: Column):
+    """Fields of a TIMESTAMP_NTZ wall clock, read without any zone conversion.
+
+    (``date_format`` would first turn the wall clock back into an instant in
+    the session zone, which moves times that fall in a daylight-saving gap.)
+    """
+    return (F.year(wall), F.month(wall), F.dayofmonth(wall),
+            F.hour(wall), F.minute(wall), F.second(wall))
+
+
 def format_day_first_utc(ts: Column) -> Column:
     """Instant -> 'dd-MM-yyyy HH:mm:ss' in UTC, fractions dropped."""
-    return F.date_format(utc_wall_clock(ts), DAY_FIRST)
+    year, month, day, hour, minute, second = _clock_fields(utc_wall_clock(ts))
+    return F.when(ts.isNotNull(), F.format_string("%02d-%02d-%04d %02d:%02d:%02d",
+                                                  day, month, year, hour, minute, second))
+
+
+def format_clock(ts: Column, tz: str) -> Column:
+    """Instant -> 'HH:mm:ss' of its wall-clock time in ``tz``."""
+    _, _, _, hour, minute, second = _clock_fields(local_wall_clock(ts, tz))
+    return F.when(ts.isNotNull(), F.format_string("%02d:%02d:%02d", hour, minute, second))
 
 
 def parse_day_first_utc(text: Column) -> Column:
@@ -51,7 +69,10 @@ def parse_iso_instant(text: Column) -> Column:
 
 def format_iso_utc_millis(ts: Column) -> Column:
     """Instant -> '2026-03-02T10:00:01.123Z'."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    year, month, day, hour, minute, second = _clock_fields(utc_wall_clock(ts))
+    millis = F.floor(F.pmod(F.unix_micros(ts), F.lit(1_000_000)) / 1000)
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%03dZ",
+                                                  year, month, day, hour, minute, second, millis))
 
 
 def bucket_start(ts: Column, bucket: str = "30 seconds") -> Column:

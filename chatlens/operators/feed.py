@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.display import emotion_icon, sentiment_color
-from chatlens.functions.time import local_wall_clock
+from chatlens.functions.time import format_clock
 
 
 def chat_feed(enriched: DataFrame, tz: str = "UTC") -> DataFrame:
     """message_id, chatter_name, time (HH:mm:ss in ``tz``), icon, color, content."""
     return enriched.select(
         "message_id", "chatter_name",
-        F.date_format(local_wall_clock(F.col("timestamp"), tz), "HH:mm:ss").alias("time"),
+        format_clock(F.col("timestamp"), tz).alias("time"),
         emotion_icon(F.col("emotion")).alias("icon"),
         sentiment_color(F.col("sentiment")).alias("color"),
         "content")

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from chatlens.functions.display import emotion_icon, sentiment_color
 from chatlens.functions.text import is_blank, tokens
-from chatlens.functions.time import (bucket_start, format_day_first_utc, format_iso_utc_millis,
-                                     parse_day_first_utc, parse_iso_instant)
+from chatlens.functions.time import (bucket_start, format_clock, format_day_first_utc,
+                                     format_iso_utc_millis, parse_day_first_utc,
+                                     parse_iso_instant)
 
 
 def one_col(spark, values, dtype=T.StringType()):
@@ -61,6 +62,12 @@ def test_time_rules_ignore_session_zone(spark):
             (1772445601123, "2026-03-02T10:00:01.123Z", "02-03-2026 10:00:01"),
             (1772442001123, "2026-03-02T09:00:01.123Z", "02-03-2026 09:00:01"),
             (None, None, None)]
+        # 02:30 UTC on 8 March 2026 is a wall-clock time that New York skips.
+        gap = iso.sparkSession.createDataFrame([("2026-03-08T02:30:05.250Z",)], "x string").select(
+            parse_iso_instant(F.col("x")).alias("t"))
+        row = gap.select(format_iso_utc_millis(F.col("t")), format_day_first_utc(F.col("t")),
+                         format_clock(F.col("t"), "UTC"), format_clock(F.col("t"), "Asia/Tokyo")).first()
+        assert tuple(row) == ("2026-03-08T02:30:05.250Z", "08-03-2026 02:30:05", "02:30:05", "11:30:05")
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 
