@@ -41,10 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     a local-mode session without the setting gets a fresh private folder, which
     is then recorded in the session so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -52,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "reachable by all executors")
         root = tempfile.mkdtemp(prefix="chatlens-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -61,37 +57,39 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def path_is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a directory, asked through the Hadoop file system."""
+def _file_system(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for ``path``: the same storage layer Spark's
+    readers and writers use, so markers work on HDFS, object stores and local
+    disks alike.  Only small driver-side metadata goes through it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a directory."""
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file (used for completion markers and manifests)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Create a small new file (completion markers and manifests); an existing
+    file is never replaced."""
+    fs, hpath = _file_system(spark, path)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -99,9 +97,8 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _file_system(spark, path)
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
