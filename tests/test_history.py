@@ -114,3 +114,13 @@ def test_publish_makes_new_complete_versions(spark, tmp_path, mid_dir):
     assert store.latest_version(spark, target) == 2
     assert store.publish_dictionary(spark, names, target).first()["version"] == 4
     assert sorted(r["emote"] for r in store.read_version(spark, target, 2).collect()) == ["a", "b"]
+
+
+def test_trailing_range_prunes_history_partitions(spark, mid_dir, tmp_path):
+    target = str(tmp_path / "history")
+    history_jobs.backfill_enriched_history(spark, mid_dir, target)
+    window = metrics.trailing_range(spark.read.parquet(target), enriched_reports.DEFAULT_AS_OF)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    expected = enriched_reports.trailing_range(spark, mid_dir).count()
+    assert window.count() == expected

@@ -55,3 +55,13 @@ def test_listener_ingest_stream_writes_raw_messages(spark, odd_dir):
             **{f: author.get(f) for f in ("is_broadcaster", "is_mod", "is_subscriber", "is_vip")},
             "content": r["content"]}
     assert got == want and got
+
+
+def test_ingest_restart_adds_no_duplicates(spark, mid_dir, tmp_path):
+    work = str(tmp_path / "ingest")
+    first = I.ingest_chat_requests(spark, mid_dir, work=work).count()
+    again = I.ingest_chat_requests(spark, mid_dir, work=work)
+    assert again.count() == first == again.select("request_id").distinct().count()
+    listener = str(tmp_path / "listener")
+    first = I.normalize_listener_events(spark, mid_dir, work=listener).count()
+    assert I.normalize_listener_events(spark, mid_dir, work=listener).count() == first
