@@ -79,9 +79,6 @@ def scalar_text(doc: Column, key: str) -> Column:
                   F.to_json(F.variant_get(doc, path_of(key), "variant"))))
 
 
-def has_key(doc: Column, key: str) -> Column:
-    return F.variant_get(doc, path_of(key), "variant").isNotNull()
-
 
 def compute_once(df, name: str, expr: Column):
     """Add column ``name`` = ``expr``, evaluated once per row.

@@ -9,7 +9,6 @@ failure between the two writes is repaired by the replay on restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators.emote_filter import Dictionary, kept_messages

@@ -143,3 +143,16 @@ def test_live_metrics_equal_batch_metrics(spark, tmp_path, mid_dir):
                 for r in df.collect()}
 
     assert as_map(live) == as_map(batch)
+
+
+def test_read_records_batch_and_stream(spark, small_dir):
+    from chatlens.sources.records import decode_records, read_records
+    from chatlens.sources.tables import table_path
+
+    path = table_path(small_dir, "chat_records")
+    batch = read_records(spark, path)
+    stream = read_records(spark, path, stream=True)
+    assert stream.isStreaming and set(batch.columns) == set(stream.columns)
+    decoded = decode_records(batch)
+    assert decoded.columns == ["message_id", "value", "timestamp"]
+    assert decoded.count() == batch.select("record_id").distinct().count()
