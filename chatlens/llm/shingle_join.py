@@ -77,8 +77,8 @@ def _by_shard(words: int, shards: int):
                 docs, counts = np.unique(owner[part], return_counts=True)
                 rows["shard"].append(int(k))
                 rows["keys"].append(keys[docs].tobytes())
-                rows["counts"].append(counts.astype(np.uint32).tobytes())
-                rows["sizes"].append(sizes[docs].astype(np.uint32).tobytes())
+                rows["counts"].append(_planes(counts))
+                rows["sizes"].append(_planes(sizes[docs]))
                 rows["shingles"].append(rest[part].tobytes())
             yield _packed(rows)
     return run
@@ -88,12 +88,22 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers byte by byte, all lowest bytes first: the zeros compress to nothing."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(table: pa.Table, name: str) -> np.ndarray:
+    rows = [np.frombuffer(b, np.uint8).reshape(4, -1).T for b in table.column(name).to_pylist()]
+    return np.ascontiguousarray(np.concatenate(rows)).view("<u4").ravel().astype(np.int64)
+
+
 def _shared(buckets: int):
     """Of a shard, keep the shingles that several sets have, dealt out by document."""
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        keys, counts = _joined(table, "keys", np.int64), _joined(table, "counts", np.uint32)
-        sizes = _joined(table, "sizes", np.uint32)
+        keys, counts = _joined(table, "keys", np.int64), _from_planes(table, "counts")
+        sizes = _from_planes(table, "sizes")
         rest = np.zeros((int(counts.sum()), 8), dtype=np.uint8)
         rest[:, :REST_BYTES] = _joined(table, "shingles", np.uint8).reshape(-1, REST_BYTES)
         shingles = rest.view(np.uint64).ravel()
@@ -118,10 +128,10 @@ def _shared(buckets: int):
             docs, counted = np.unique(owner[part], return_counts=True)
             rows["bucket"].append(int(k))
             rows["keys"].append(keys[docs].tobytes())
-            rows["counts"].append(counted.astype(np.uint32).tobytes())
-            rows["sizes"].append(sizes[docs].tobytes())
+            rows["counts"].append(_planes(counted))
+            rows["sizes"].append(_planes(sizes[docs]))
             rows["shingles"].append(ids[part].tobytes())
-            rows["uses"].append(uses[part].astype(np.uint32).tobytes())
+            rows["uses"].append(_planes(uses[part]))
         return pa.Table.from_batches([_packed(rows)])
     return run
 
@@ -136,10 +146,10 @@ def _candidates(percent: int):
                         ("short", pa.int64()), ("rare", pa.list_(pa.int64()))])
 
     def run(table: pa.Table) -> pa.Table:
-        counts = _joined(table, "counts", np.uint32).astype(np.int64)
+        counts = _from_planes(table, "counts")
         key = np.repeat(_joined(table, "keys", np.int64), counts)
-        size = np.repeat(_joined(table, "sizes", np.uint32), counts).astype(np.int64)
-        ids, uses = _joined(table, "shingles", np.uint64), _joined(table, "uses", np.uint32)
+        size = np.repeat(_from_planes(table, "sizes"), counts)
+        ids, uses = _joined(table, "shingles", np.uint64), _from_planes(table, "uses")
         order = np.lexsort((ids, uses, key))
         key, size, ids = key[order], size[order], ids[order]
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, int)
