@@ -23,8 +23,16 @@ def path_of(key: str) -> str:
 
 
 def parse_any(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; invalid text gives NULL."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; invalid text gives NULL.
+
+    Spark's parser stops at the end of the first value and ignores what follows.
+    Inside an array with an element of our own after it, the text must be one
+    value, or that element would not come second and last.
+    """
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = F.filter(F.array(held), lambda a: (F.try_variant_get(a, "$[1]", "string") == "end")
+                     & F.variant_get(a, "$[2]", "variant").isNull())
+    return F.variant_get(F.get(alone, 0), "$[0]", "variant")
 
 
 # Valid JSON text is an object exactly when its first non-blank character is

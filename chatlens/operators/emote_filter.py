@@ -70,9 +70,12 @@ def scope_key_text(channel: str, name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """A Spark SQL string literal holding ``text`` exactly."""
+    """A Spark SQL string literal holding ``text`` exactly.
+
+    Dollar signs are escaped too: Spark would replace ``${...}`` in SQL text.
+    """
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    escaped = re.sub(r"[\x00-\x1f\x7f]", lambda m: "\\u%04x" % ord(m.group()), escaped)
+    escaped = re.sub(r"[\x00-\x1f\x7f$]", lambda m: "\\u%04x" % ord(m.group()), escaped)
     return "'" + escaped + "'"
 
 
@@ -179,14 +182,22 @@ def kept_messages(records: DataFrame, dictionary: Dictionary) -> DataFrame:
     return distinct_records(rows, "message_id")
 
 
-def matched_emotes(records: DataFrame, dictionary: Dictionary) -> DataFrame:
+def _joined_uses(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """One row with ``emote`` for every token that is a name, by an equi-join."""
+    names = dictionary.names.select("emote").where(F.col("emote").isNotNull()).distinct()
+    return rows.withColumn("emote", F.explode("_tokens")).drop("_tokens").join(names, "emote")
+
+
+def matched_emotes(records: DataFrame, dictionary: Dictionary, limit: int | None = None) -> DataFrame:
     """record_id, emotes (distinct, sorted), hits (matching tokens with repeats)
     for every record the flat filter drops."""
-    small = dictionary.collect_if_small()
+    small = dictionary.collect_if_small(limit)
+    prepared = prepare(records)
     if small is None:
-        raise ValueError("matched_emotes needs a dictionary that fits a set lookup")
+        uses = _joined_uses(distinct_records(prepared.select("record_id", "_tokens")), dictionary)
+        return uses.groupBy("record_id").agg(F.array_sort(F.collect_set("emote")).alias("emotes"),
+                                             F.count(F.lit(1)).alias("hits"))
     names, _ = small
-    prepared = prepare(records)
     rows = (prepared.select("record_id", matching_tokens("_tokens", names).alias("_m"))
                     .where(F.size("_m") > 0)
                     .select("record_id", F.array_sort(F.array_distinct("_m")).alias("emotes"),
@@ -207,14 +218,19 @@ def filter_rate_by_channel(records: DataFrame, dictionary: Dictionary) -> DataFr
             .withColumn("kept_share", F.col("kept") / F.col("records")))
 
 
-def emote_usage_counts(records: DataFrame, dictionary: Dictionary) -> DataFrame:
+def emote_usage_counts(records: DataFrame, dictionary: Dictionary, limit: int | None = None) -> DataFrame:
     """channel, emote, messages, uses, chatters for every emote seen in chat."""
-    small = dictionary.collect_if_small()
-    if small is None:
-        raise ValueError("emote_usage_counts needs a dictionary that fits a set lookup")
-    names, _ = small
+    small = dictionary.collect_if_small(limit)
     prepared = prepare(records)
     doc = F.col("_doc")
+    if small is None:
+        rows = distinct_records(prepared.select(
+            "record_id", string_field(doc, "channel").alias("channel"),
+            string_field(doc, "chatter_name").alias("chatter_name"), "_tokens"))
+        return _joined_uses(rows, dictionary).groupBy("channel", "emote").agg(
+            F.count_distinct("record_id").alias("messages"), F.count(F.lit(1)).alias("uses"),
+            F.count_distinct("chatter_name").alias("chatters"))
+    names, _ = small
     per_record = distinct_records(prepared.select(
         "record_id",
         string_field(doc, "channel").alias("channel"),

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # JSON objects may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -87,13 +89,30 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small new file (completion markers and manifests); an existing
-    file is never replaced."""
-    fs, hpath = _file_system(spark, path)
+    file is never replaced.
+
+    The text is written under another name first, so that no reader ever sees a
+    part of it.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    folder, _, name = path.rpartition("/")
+    attempt = f"{folder}/_{uuid.uuid4().hex}.{name}"
+    fs, hpath = _file_system(spark, attempt)
     out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    move(spark, attempt, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder that this run made; ``target`` must not exist."""
+    fs, hpath = _file_system(spark, target)
+    fs.mkdirs(hpath.getParent())
+    if fs.exists(hpath) or not fs.rename(_file_system(spark, source)[1], hpath):
+        raise FileExistsError(f"cannot move {source} to {target}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

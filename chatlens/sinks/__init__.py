@@ -8,9 +8,11 @@ writer ever deletes or replaces files it did not create in the same run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from chatlens.session import path_exists
+from chatlens.session import move, path_exists
 
 
 class IncompleteOutputError(RuntimeError):
@@ -21,8 +23,9 @@ def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=()
                options: dict | None = None) -> bool:
     """Write ``df`` to ``folder`` unless a complete write is already there.
 
-    Returns True when it wrote.  A folder without the completion marker is
-    left for inspection and reported, never overwritten.
+    Returns True when it wrote.  Each attempt has a folder of its own, which
+    readers skip, and takes its final name when it is complete.  A write that
+    failed part-way therefore never stands in the way of the next one.
     """
     spark = df.sparkSession
     if path_exists(spark, f"{folder}/_SUCCESS"):
@@ -32,5 +35,8 @@ def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=()
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempts/{uuid.uuid4().hex}/{name}"
+    writer.save(attempt)
+    move(spark, attempt, folder)
     return True

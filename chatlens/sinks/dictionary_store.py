@@ -14,7 +14,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.operators.emote_filter import SET_LOOKUP_LIMIT
 from chatlens.session import list_dir, path_exists, write_marker
 
 COMPLETE = "_COMPLETE"
@@ -41,17 +40,13 @@ def export_row(names: DataFrame, version: int) -> DataFrame:
         F.to_json(F.array_sort(F.collect_list("emote"))).alias("body"))
 
 
-def publish_dictionary(spark: SparkSession, dictionary: DataFrame, target: str,
-                       limit: int = SET_LOOKUP_LIMIT) -> DataFrame:
+def publish_dictionary(spark: SparkSession, dictionary: DataFrame, target: str) -> DataFrame:
     """Publish ``dictionary`` (channel, emote) as a new version; return the
     version row (version, emotes, body) read back from the store.
 
-    The flat export is one JSON document by nature, so it is only written for
-    dictionaries within the size a filter holds in memory.
+    The flat export is one JSON document by nature, so all names pass through
+    one row there; the Parquet form has no such row.
     """
-    count = dictionary.select("emote").distinct().count()
-    if count > limit:
-        raise ValueError(f"dictionary of {count} names exceeds the export limit {limit}")
     used = versions(spark, target, complete_only=False)
     version = (used[-1] if used else 0) + 1
     folder = f"{target}/version={version}"

@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Identical copies share record_time, so a stream can dedupe on
-# (record_id, record_time) and let the watermark evict the state.
-STREAM_DEDUPE_DELAY = "1 hour"
-
 
 def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per key.
@@ -24,14 +20,14 @@ def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     map-side combine and no sort, shuffling only the columns the caller kept.
     (``dropDuplicates`` would plan ``first()`` over strings as a sort
     aggregate.)  Columns that cannot be grouped (maps, variants) fall back to
-    ``dropDuplicates`` on the key.  A stream dedupes on (key, record time)
-    under a watermark so that its state is evicted.
+    ``dropDuplicates`` on the key.
+
+    A stream remembers every key it has seen.  A watermark would bound that
+    state, but it would also drop each record that lands later than its delay,
+    which one lagging partition is enough for.  Use the RocksDB state store for
+    long-lived streams.
     """
-    if df.isStreaming:
-        time_col = "record_time" if "record_time" in df.columns else "timestamp"
-        return (df.withWatermark(time_col, STREAM_DEDUPE_DELAY)
-                  .dropDuplicates([key, time_col]))
-    if any(isinstance(f.dataType, (T.MapType, T.VariantType)) for f in df.schema.fields):
+    if df.isStreaming or any(isinstance(f.dataType, (T.MapType, T.VariantType)) for f in df.schema.fields):
         return df.dropDuplicates([key])
     return df.distinct()
 
