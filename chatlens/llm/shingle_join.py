@@ -28,6 +28,7 @@ from chatlens.llm.frames import materialize, with_results
 from chatlens.llm.shingles import shingle_sets
 
 SHARD_SHINGLES = 4_000_000  # shingles whose occurrences one task counts
+SLICE = 2500  # documents whose shingles a task holds at a time
 BLOCK = 4096  # documents that one search holds
 REST_BYTES = 5  # of a shingle's hash beside its shard
 
@@ -37,10 +38,11 @@ def profile(df: DataFrame, text: str, words: int) -> DataFrame:
     @F.arrow_udf("n_shingles long, set_key long")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sets = shingle_sets(texts.to_pylist(), words)
+            found = [(len(s), _set_key(s)) for part in range(0, len(texts), SLICE)
+                     for s in shingle_sets(texts.slice(part, SLICE).to_pylist(), words)]
             yield pa.StructArray.from_arrays(
-                [pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_key(s) for s in sets], pa.int64())], ["n_shingles", "set_key"])
+                [pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64())],
+                ["n_shingles", "set_key"])
 
     return with_results(df, run(F.col(text)), ["n_shingles", "set_key"])
 
@@ -59,8 +61,8 @@ def _packed(rows: dict[str, list]) -> pa.RecordBatch:
 def _by_shard(words: int, shards: int):
     """Deal the shingles of a batch of documents out by shard, a row for each shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for s in shingle_sets(batch.column(0).to_pylist(), words) if len(s)]
+        for texts in (b.column(0).slice(part, SLICE) for b in batches for part in range(0, len(b), SLICE)):
+            sets = [s for s in shingle_sets(texts.to_pylist(), words) if len(s)]
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
