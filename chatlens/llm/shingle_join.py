@@ -61,12 +61,15 @@ def _packed(rows: dict[str, list]) -> pa.RecordBatch:
 def _by_shard(words: int, shards: int):
     """Deal the shingles of a batch of documents out by shard, a row for each shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}  # of equal sets in a partition, one is dealt out
         for texts in (b.column(0).slice(part, SLICE) for b in batches for part in range(0, len(b), SLICE)):
-            sets = [s for s in shingle_sets(texts.to_pylist(), words) if len(s)]
-            if not sets:
+            new = {key: s for s in shingle_sets(texts.to_pylist(), words) if (key := _set_key(s)) not in seen}
+            if not new:
                 continue
+            seen.update(new)
+            sets = list(new.values())
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
-            keys = np.array([_set_key(s) for s in sets], dtype=np.int64)
+            keys = np.array(list(new), dtype=np.int64)
             hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             shard = (hashes % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
