@@ -79,13 +79,24 @@ def number_field(doc: Column, key: str) -> Column:
                   F.try_variant_get(doc, path_of(key), "double"))
 
 
-def scalar_text(doc: Column, key: str) -> Column:
+def number_text(doc: Column, text: Column, key: str) -> Column:
+    """A top-level JSON number exactly as ``text``, the source of ``doc``, writes it.
+
+    A parsed number has lost its form (``1e3``, ``0.50``), so the digits are taken
+    from the text, where they stand for the parsed value.
+    """
+    value = F.try_variant_get(doc, path_of(key), "double")
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value)
+    return F.coalesce(F.get(same, F.size(same) - 1), F.to_json(F.variant_get(doc, path_of(key), "variant")))
+
+
+def scalar_text(doc: Column, text: Column, key: str) -> Column:
     """Strings as they are; numbers and booleans as their JSON text; else NULL."""
     kind = json_type(doc, key)
     return (F.when(kind == "STRING", F.variant_get(doc, path_of(key), "string"))
-            .when((kind == "BOOLEAN") | is_numeric_type(kind),
-                  F.to_json(F.variant_get(doc, path_of(key), "variant"))))
-
+            .when(kind == "BOOLEAN", F.to_json(F.variant_get(doc, path_of(key), "variant")))
+            .when(is_numeric_type(kind), number_text(doc, text, key)))
 
 
 def compute_once(df, name: str, expr: Column):

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FIRST = "dd-MM-yyyy HH:mm:ss"
-ISO_WITH_ZONE = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_WITH_ZONE = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
 _UNITS_US = {
     "microsecond": 1, "millisecond": 1000, "second": 1_000_000,
@@ -26,12 +26,14 @@ def interval_micros(text: str) -> int:
 
 def utc_wall_clock(ts: Column) -> Column:
     """TIMESTAMP -> TIMESTAMP_NTZ holding the UTC wall-clock time."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Counted from the epoch: the session's own wall clock has an hour that comes twice.
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def local_wall_clock(ts: Column, tz: str) -> Column:
     """TIMESTAMP -> TIMESTAMP_NTZ holding the wall-clock time in ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
 
 
 def _clock_fields(wall: Column):

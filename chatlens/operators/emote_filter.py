@@ -20,7 +20,7 @@ Per-channel dictionaries use the same two plans keyed by (channel, name).
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ class Dictionary:
     """
 
     names: DataFrame
+    _collected: dict = field(default_factory=dict, compare=False, repr=False)
 
     @property
     def scoped(self) -> bool:
@@ -49,8 +50,14 @@ class Dictionary:
 
     def collect_if_small(self, limit: int | None = None):
         """(global names, scoped keys) on the driver, or None when the
-        dictionary has more than ``limit`` entries."""
+        dictionary has more than ``limit`` entries.  Read once, however many
+        micro-batches ask."""
         limit = SET_LOOKUP_LIMIT if limit is None else limit
+        if limit not in self._collected:
+            self._collected[limit] = self._collect(limit)
+        return self._collected[limit]
+
+    def _collect(self, limit: int):
         head = self.names.limit(limit + 1).collect()
         if len(head) > limit:
             return None
@@ -119,7 +126,7 @@ def prepare(records: DataFrame, channel_rule: str | None = None) -> DataFrame:
     ``channel_rule``: None (flat), "exact" (the value's channel string as is)
     or "lower" (lower-cased, as built dictionaries key channels by login).
     """
-    docs = compute_once(with_doc(records), "_tokens", split_tokens(filter_content(F.col("_doc"))))
+    docs = compute_once(with_doc(records), "_tokens", split_tokens(filter_content(F.col("_doc"), F.col("_text"))))
     if channel_rule is not None:
         channel = string_field(F.col("_doc"), "channel")
         docs = docs.withColumn("_channel", F.lower(channel) if channel_rule == "lower" else channel)
@@ -174,10 +181,11 @@ def drop_emote_messages(records: DataFrame, dictionary: Dictionary,
     return distinct_records(kept.select(*out))
 
 
-def kept_messages(records: DataFrame, dictionary: Dictionary) -> DataFrame:
+def kept_messages(records: DataFrame, dictionary: Dictionary,
+                  set_lookup_limit: int | None = None) -> DataFrame:
     """Parsed messages (as ``parse_messages`` gives them) of the records the
     flat filter keeps; each record is parsed once for both steps."""
-    flagged = flag_emote_records(prepare(records), dictionary)
+    flagged = flag_emote_records(prepare(records), dictionary, set_lookup_limit)
     rows = flagged.where(~F.col("_has_emote")).select(*parsed_message_columns(F.col("_doc")))
     return distinct_records(rows, "message_id")
 

@@ -28,22 +28,22 @@ def with_doc(records: DataFrame) -> DataFrame:
     return compute_once(text, "_doc", parse_object(F.col("_text")))
 
 
-def filter_content(doc) -> F.Column:
+def filter_content(doc, text) -> F.Column:
     """Content as the emote filter reads it: a string as is, a number or
     boolean as its JSON text, anything else (or any failure) the empty string."""
-    return F.coalesce(scalar_text(doc, "content"), F.lit(""))
+    return F.coalesce(scalar_text(doc, text, "content"), F.lit(""))
 
 
 def extract_content(records: DataFrame) -> DataFrame:
     """record_id, content (never NULL)."""
-    rows = with_doc(records).select("record_id", filter_content(F.col("_doc")).alias("content"))
+    rows = with_doc(records).select("record_id", filter_content(F.col("_doc"), F.col("_text")).alias("content"))
     return distinct_records(rows)
 
 
 def tokenize(records: DataFrame) -> DataFrame:
     """record_id, tokens: content split on runs of ASCII whitespace."""
     rows = with_doc(records).select(
-        "record_id", tokens(filter_content(F.col("_doc"))).alias("tokens"))
+        "record_id", tokens(filter_content(F.col("_doc"), F.col("_text"))).alias("tokens"))
     return distinct_records(rows)
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.operators import history as H
-from chatlens.operators.metrics import DEFAULT_BUCKET
-from chatlens.session import new_work_dir
+from chatlens.functions.time import utc_date
+from chatlens.operators.metrics import DEFAULT_BUCKET, rollup
+from chatlens.session import new_work_dir, path_exists, write_marker
 from chatlens.sinks import write_once
-from chatlens.sinks.history import write_history
-from chatlens.sinks.rollup import compact, read_rollup
-from chatlens.sources.enriched import read_enriched
+from chatlens.sinks.history import next_batch, read_history, write_history
+from chatlens.sinks.rollup import MEASURES, add_batches, compact, read_rollup
+from chatlens.sources.enriched import ENRICHED_FIELDS, read_enriched
 from chatlens.sources.tables import read_table
 from chatlens.streaming.live_metrics import merge_batch
 
@@ -37,14 +38,87 @@ def backfill_enriched_history(spark: SparkSession, tables_dir: str,
                               target: str | None = None) -> DataFrame:
     """Load the landed enriched topic into the date-partitioned history table.
 
-    The table is written once; a rerun or a restart finds it complete and adds
-    no rows.
+    A rerun adds the records that landed since, and nothing twice.
     """
     target = target or new_work_dir(spark, "history")
-    write_history(H.history_rows(read_enriched(_landed(spark, tables_dir))), target)
-    return spark.read.parquet(target).select(
-        "message_id", "is_subscriber", "is_mod", "channel", "content", "chatter_name", "is_vip",
-        "is_broadcaster", "timestamp", "sentiment", "emotion", "epoch_ms", "date")
+    return add_to_history(spark, _landed(spark, tables_dir), target).drop("batch_id")
+
+
+def add_to_history(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+    """Add the enriched records that the history at ``target`` lacks; return all of it.
+
+    Known records are left out before their values are parsed.  One run at a time
+    may add to a table.
+    """
+    batch = next_batch(spark, target)
+    schema = H.history_rows(read_enriched(records)).withColumn("batch_id", F.lit(batch)).schema
+    if batch:
+        known = read_history(spark, target, schema).select(F.col("message_id").alias("record_id"))
+        records = records.join(known, "record_id", "left_anti")
+    write_history(H.history_rows(read_enriched(records)), target, batch)
+    return read_history(spark, target, schema)
+
+
+def grow_enriched_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the enriched topic day by day, each run offered all that had landed by
+    then, and report per run what it added and how much of it came late."""
+    target = target or new_work_dir(spark, "growing-history")
+    landed = _landed(spark, tables_dir).withColumn("load_day", utc_date(F.col("record_time")))
+    days = [r[0] for r in landed.select("load_day").distinct().orderBy("load_day").collect()]
+    first = next_batch(spark, target)
+    history = None
+    for day in days:
+        history = add_to_history(spark, landed.where(F.col("load_day") <= day).drop("load_day"), target)
+    runs = spark.createDataFrame([(first + i, day) for i, day in enumerate(days)], "batch_id int, load_day date")
+    if history is None:
+        history = runs.select("batch_id", F.col("load_day").alias("date"))
+    added = history.groupBy("batch_id", "date").agg(F.count("*").alias("rows"))  # a row for each run and day
+    counts = runs.join(added, runs.batch_id >= added.batch_id).groupBy("load_day").agg(
+        F.sum(F.when(runs.batch_id == added.batch_id, F.col("rows"))).alias("added"),
+        F.sum(F.when((runs.batch_id == added.batch_id) & (F.col("date") < F.col("load_day")), F.col("rows"))).alias("late"),
+        F.count(F.when(runs.batch_id == added.batch_id, True)).alias("partitions"),
+        F.sum("rows").alias("history_rows"))
+    return counts.fillna(0, ["added", "late"])
+
+
+def rollup_compaction(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET,
+                      target: str | None = None) -> DataFrame:
+    """Merge the enriched topic into a rollup hour by hour of its landing, fold the
+    batches into one row per key, and report how many rows that saved."""
+    target = target or new_work_dir(spark, "compacted-rollup")
+    rows = read_enriched(_landed(spark, tables_dir)).where(F.col("timestamp").isNotNull()).withColumn(
+        "batch_id", F.floor(F.unix_seconds("record_time") / 3600))
+    partials = rollup(rows, bucket, keys=("channel", "is_subscriber", "emotion", "batch_id"))
+    measures = (*MEASURES, "batch_rows")
+    add_batches(partials.withColumn("batch_rows", F.lit(1).cast("long")), target)
+    compact(spark, target, measures=measures)
+    return read_rollup(spark, target, measures=measures).withColumn(
+        "rows_saved", F.col("batch_rows") - 1).drop("batch_rows")
+
+
+SEARCH_MAPPING = """{"mappings": {"properties": {
+  "timestamp": {"type": "date", "format": "epoch_millis"},
+  "sentiment": {"type": "double"}, "emotion": {"type": "keyword"},
+  "channel": {"type": "keyword"}, "chatter_name": {"type": "keyword"}, "content": {"type": "text"},
+  "is_subscriber": {"type": "boolean"}, "is_mod": {"type": "boolean"},
+  "is_vip": {"type": "boolean"}, "is_broadcaster": {"type": "boolean"}}}}"""
+
+
+def export_search_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Export enriched chat for a search index: ``bulk`` holds the lines of its bulk
+    interface, ``mapping.json`` the field types.  Documents have fixed ids, so
+    loading an export again replaces them."""
+    target = target or new_work_dir(spark, "search-export")
+    fields = [F.unix_millis(c).alias(c) if c == "timestamp" else F.col(c) for c in ENRICHED_FIELDS]
+    documents = H.dedupe_replays(_landed(spark, tables_dir)).select(
+        F.col("message_id").cast("string").alias("doc_id"), F.to_json(F.struct(*fields)).alias("document"))
+    write_once(documents, f"{target}/documents")
+    documents = spark.read.schema(documents.schema).parquet(f"{target}/documents")
+    action = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))
+    write_once(documents.select(F.concat(action, F.lit("\n"), "document")), f"{target}/bulk", fmt="text")
+    if not path_exists(spark, f"{target}/mapping.json"):
+        write_marker(spark, f"{target}/mapping.json", SEARCH_MAPPING)
+    return documents
 
 
 def encode_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +203,32 @@ GROUP BY ALL
 
 
 METRIC_ROLLUP_UPSERT_SQL = _rollup_sql()
+
+
+def _growth_sql() -> str:
+    from chatlens.sources.enriched import ENRICHED_ROWS_SQL
+    return f"""
+WITH h AS (SELECT CAST(record_time AS DATE) AS load_day, CAST(timestamp AS DATE) AS date FROM ({ENRICHED_ROWS_SQL}))
+SELECT load_day, count(*) AS added, count(*) FILTER (WHERE date < load_day) AS late,
+       count(DISTINCT coalesce(date, DATE '0001-01-01')) AS partitions,
+       CAST(sum(count(*)) OVER (ORDER BY load_day) AS BIGINT) AS history_rows
+FROM h GROUP BY load_day
+"""
+
+
+GROW_ENRICHED_HISTORY_SQL = _growth_sql()
+
+
+def _compaction_sql() -> str:
+    from chatlens.sources.enriched import ENRICHED_ROWS_SQL
+    return f"""
+SELECT to_timestamp((epoch_us(timestamp) - (epoch_us(timestamp) % 30000000)) / 1000000) AS bucket_start,
+       channel, is_subscriber, emotion, count(*) AS messages, count(sentiment) AS scored,
+       sum(sentiment) AS sentiment_sum,
+       count(DISTINCT epoch_us(record_time) // 3600000000) - 1 AS rows_saved
+FROM ({ENRICHED_ROWS_SQL}) WHERE timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+
+ROLLUP_COMPACTION_SQL = _compaction_sql()

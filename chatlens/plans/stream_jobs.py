@@ -35,7 +35,7 @@ def emote_filter_stream(spark: SparkSession, tables_dir: str, work: str | None =
                                flat_dictionary_from_files(spark, tables_dir),
                                f"{work}/sink", f"{work}/checkpoint", DRAIN)
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/sink")
+    return spark.read.parquet(f"{work}/sink").select("record_id", "record_time", "value")
 
 
 def filter_with_dictionary_reload(spark: SparkSession, tables_dir: str,

@@ -16,12 +16,13 @@ cost stays bounded however long the stream runs.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.session import list_dir, path_exists, read_marker, write_marker
+from chatlens.session import list_dir, move, path_exists, read_marker, write_marker
 from chatlens.sinks import write_once
 
 KEYS = ("bucket_start", "channel", "is_subscriber", "emotion")
@@ -34,6 +35,21 @@ def add_batch(partial: DataFrame, target: str, batch_id: int) -> bool:
     return write_once(partial, f"{target}/batches/batch_id={batch_id}")
 
 
+def add_batches(partials: DataFrame, target: str) -> None:
+    """Merge the partial rollups of many batches, told apart by ``batch_id``, in one job.
+
+    Each batch takes its place on its own when all are written; one that is
+    merged already is skipped.
+    """
+    spark = partials.sparkSession
+    attempt = f"{target}/_attempts/{uuid.uuid4().hex}/batches"
+    partials.repartition("batch_id").write.partitionBy("batch_id").parquet(attempt)
+    for name in list_dir(spark, attempt):
+        if name.startswith("batch_id=") and not path_exists(spark, f"{target}/batches/{name}"):
+            write_marker(spark, f"{attempt}/{name}/_SUCCESS")
+            move(spark, f"{attempt}/{name}", f"{target}/batches/{name}")
+
+
 def merged_batches(spark: SparkSession, target: str) -> list[int]:
     found = []
     for name in list_dir(spark, f"{target}/batches"):
@@ -61,8 +77,9 @@ def latest_snapshot(spark: SparkSession, target: str):
 
 
 def read_rollup(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
-                measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The rollup: one row per key with the measures summed over all batches."""
+                measures: Sequence[str] = MEASURES, batches: Sequence[int] | None = None) -> DataFrame:
+    """The rollup: one row per key with the measures summed over all batches, or
+    over the snapshot and those of ``batches`` that it lacks."""
     parts = []
     snapshot = latest_snapshot(spark, target)
     covered = set()
@@ -70,10 +87,11 @@ def read_rollup(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
         version, covered = snapshot
         parts.append(spark.read.parquet(f"{target}/compacted/version={version}/rows")
                           .select(*keys, *measures))
-    pending = [b for b in merged_batches(spark, target) if b not in covered]
+    batches = merged_batches(spark, target) if batches is None else batches
+    pending = [b for b in batches if b not in covered]
     if pending:
-        batches = spark.read.parquet(f"{target}/batches").where(F.col("batch_id").isin(pending))
-        parts.append(batches.select(*keys, *measures))
+        rows = spark.read.parquet(f"{target}/batches").where(F.col("batch_id").isin(pending))
+        parts.append(rows.select(*keys, *measures))
     if not parts:
         raise FileNotFoundError(f"no merged batch under {target}")
     rows = parts[0]
@@ -84,12 +102,16 @@ def read_rollup(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
 
 def compact(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
             measures: Sequence[str] = MEASURES) -> int:
-    """Write the current rollup as a new snapshot version; return its number."""
+    """Write the current rollup as a new snapshot version; return its number.
+
+    A batch that lands meanwhile is neither in the snapshot nor in its list, so
+    readers add it once.
+    """
     batches = merged_batches(spark, target)
     used = [int(n.split("=")[1]) for n in list_dir(spark, f"{target}/compacted")
             if re.fullmatch(r"version=\d+", n)]
     version = (max(used) if used else 0) + 1
     folder = f"{target}/compacted/version={version}"
-    write_once(read_rollup(spark, target, keys, measures), f"{folder}/rows")
+    write_once(read_rollup(spark, target, keys, measures, batches), f"{folder}/rows")
     write_marker(spark, f"{folder}/{COMPLETE}", ",".join(str(b) for b in batches))
     return version

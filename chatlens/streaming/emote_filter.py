@@ -15,16 +15,20 @@ from chatlens.streaming import apply_trigger
 
 
 def start_emote_filter(records: DataFrame, dictionary: Dictionary, sink: str,
-                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                       checkpoint: str, trigger: dict | None = None,
+                       set_lookup_limit: int | None = None) -> StreamingQuery:
     """Forward, unchanged, the records of a raw chat stream that hold no emote.
 
-    The dictionary is fixed for the life of the query (set lookup, no state
-    besides the watermark-bounded dedupe of landed copies).  The file sink's
-    commit log makes every record land once across restarts.
+    The dictionary, of any size, is fixed for the life of the query.  Each
+    micro-batch has a folder ``batch_id=N`` that is written once, so every record
+    lands once across restarts.
     """
-    kept = drop_emote_messages(records, dictionary)
-    writer = (kept.writeStream.format("parquet").option("path", sink)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        write_once(drop_emote_messages(batch, dictionary, set_lookup_limit=set_lookup_limit),
+                   f"{sink}/batch_id={batch_id}")
+
+    writer = (distinct_records(records.select("record_id", "record_time", "value")).writeStream
+              .foreachBatch(run_batch).option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 

@@ -18,6 +18,7 @@ from chatlens.operators.scoring import classify_scores
 from chatlens.sinks import write_once
 from chatlens.sinks.history import write_history
 from chatlens.sinks.topic import write_topic
+from chatlens.sources.records import distinct_records
 from chatlens.streaming import apply_trigger
 
 ENRICHED_STREAM_COLUMNS = ("message_id", "channel", "content", "chatter_name", "is_subscriber",
@@ -52,24 +53,23 @@ def fan_out(spark: SparkSession, enriched: DataFrame, work: str, batch_id: int,
 
 def start_enrich_stream(spark: SparkSession, records: DataFrame, dictionary: Dictionary,
                         backend, work: str, history: str, topic: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        set_lookup_limit: int | None = None) -> StreamingQuery:
     """Raw chat stream -> emote filter -> scoring -> history and enriched topic.
 
-    Records are parsed once, in the same pass as the emote filter; the kept
-    messages travel through the stream dedupe already typed.
+    Records are parsed once, in the same pass as the emote filter.  The filter runs
+    on each micro-batch, so a dictionary of any size can be joined.
     """
-    kept = kept_messages(records, dictionary)
-
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds both the text lookup and the join back; keep it so
+        # The messages feed both the text lookup and the join back; keep them so
         # the source and the dedupe state are read once.
-        batch.persist()
+        kept = kept_messages(batch, dictionary, set_lookup_limit).persist()
         try:
-            fan_out(spark, enrich_messages(batch, backend), work, batch_id, history, topic)
+            fan_out(spark, enrich_messages(kept, backend), work, batch_id, history, topic)
         finally:
-            batch.unpersist()
+            kept.unpersist()
 
-    writer = (kept.writeStream.foreachBatch(run_batch)
+    writer = (distinct_records(records.select("record_id", "record_time", "value")).writeStream.foreachBatch(run_batch)
                   .option("checkpointLocation", f"{work}/checkpoint"))
     return apply_trigger(writer, trigger).start()
 

@@ -59,7 +59,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, tmp_path, mid_dir):
     first = spark.read.parquet(sink).count()
     start_emote_filter(spark.readStream.schema(records.schema).parquet(src), dictionary, sink, ck,
                        DRAIN).awaitTermination()
-    streamed = spark.read.parquet(sink)
+    streamed = spark.read.parquet(sink).drop("batch_id")
     batch = drop_emote_messages(records, dictionary)
     assert streamed.count() == first == batch.count()
     assert streamed.select("record_id").distinct().count() == first
