@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.operators import history as H
@@ -72,13 +72,13 @@ def grow_enriched_history(spark: SparkSession, tables_dir: str, target: str | No
     runs = spark.createDataFrame([(first + i, day) for i, day in enumerate(days)], "batch_id int, load_day date")
     if history is None:
         history = runs.select("batch_id", F.col("load_day").alias("date"))
-    added = history.groupBy("batch_id", "date").agg(F.count("*").alias("rows"))  # a row for each run and day
-    counts = runs.join(added, runs.batch_id >= added.batch_id).groupBy("load_day").agg(
-        F.sum(F.when(runs.batch_id == added.batch_id, F.col("rows"))).alias("added"),
-        F.sum(F.when((runs.batch_id == added.batch_id) & (F.col("date") < F.col("load_day")), F.col("rows"))).alias("late"),
-        F.count(F.when(runs.batch_id == added.batch_id, True)).alias("partitions"),
-        F.sum("rows").alias("history_rows"))
-    return counts.fillna(0, ["added", "late"])
+    parts = history.groupBy("batch_id", "date").agg(F.count("*").alias("rows"))
+    counts = parts.join(runs, "batch_id", "full").groupBy("batch_id", "load_day").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("added"),
+        F.coalesce(F.sum(F.when(F.col("date") < F.col("load_day"), F.col("rows"))), F.lit(0)).alias("late"),
+        F.count("rows").alias("partitions"))
+    so_far = F.sum("added").over(Window.orderBy("batch_id"))  # one row for each run
+    return counts.withColumn("history_rows", so_far).where(F.col("load_day").isNotNull()).drop("batch_id")
 
 
 def rollup_compaction(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET,
