@@ -1,15 +1,19 @@
 """A chat-completion backend over HTTP (OpenAI-compatible endpoints).
 
 One client per task; requests are sent with bounded concurrency and retried
-with backoff, and a failure is reported per row as a NULL reply so the
-pipeline marks the row instead of failing the job.  The endpoint, model and
-key come from the caller; nothing is read from the environment here.
+with backoff while that can help.  A text that gets no answer has a NULL reply, so
+the pipeline marks its row, and the cause is logged; an endpoint that refuses every
+request (wrong key, model or address) fails the job.  The endpoint, model and key
+come from the caller; nothing is read from the environment here.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
+import logging
 import time
+import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +25,12 @@ PROMPT = (
 )
 
 
+log = logging.getLogger(__name__)
+
+REFUSED = (401, 403, 404)  # no other text would fare better
+PASSING = (408, 425, 429)  # and all from 500: worth another attempt
+
+
 class HttpChatBackend:
     def __init__(self, url: str, model: str, api_key: str, max_tokens: int = 100,
                  concurrency: int = 8, retries: int = 3, timeout: float = 30.0):
@@ -35,12 +45,22 @@ class HttpChatBackend:
         }).encode("utf-8")
         request = urllib.request.Request(self.url, data=payload, headers={
             "Content-Type": "application/json", "Authorization": f"Bearer {self.api_key}"})
+        cause = None
         for attempt in range(self.retries):
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout) as response:
                     return response.read().decode("utf-8")
-            except Exception:
+            except urllib.error.HTTPError as error:
+                if error.code in REFUSED:
+                    raise
+                cause = error
+                if error.code < 500 and error.code not in PASSING:
+                    break
+            except (OSError, http.client.HTTPException) as error:
+                cause = error
+            if attempt + 1 < self.retries:
                 time.sleep(2 ** attempt)
+        log.warning("no reply from %s: %s", self.url, cause)
         return None
 
     def __call__(self):

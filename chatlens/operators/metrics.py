@@ -160,39 +160,43 @@ def rollup(df: DataFrame, bucket: str = DEFAULT_BUCKET,
                  F.sum("sentiment").alias("sentiment_sum")))
 
 
-def dashboard_metrics(df: DataFrame, bucket: str = DEFAULT_BUCKET,
-                      time_col: str = "timestamp") -> DataFrame:
-    """The six dashboard metrics as one long table.
+def metrics_from_rollup(rolled: DataFrame) -> DataFrame:
+    """The six dashboard metrics as one long table, from a rollup.
 
-    Columns: metric, bucket_start, group_value, messages, value.  One shared
-    rollup feeds every metric, so the input is scanned and shuffled once
-    (Spark reuses the identical exchange in all six branches).
+    Columns: metric, bucket_start, group_value, messages, value.  Each row of the
+    rollup goes to the metrics it counts for, and one aggregation sums them all, so
+    the rollup is read once.
     """
-    base = rollup(df, bucket, ("is_subscriber", "emotion"), time_col)
-
-    def series(name: str, rows: DataFrame, with_mean: bool) -> DataFrame:
-        agg = rows.groupBy("bucket_start").agg(
-            F.sum("messages").alias("messages"),
-            (F.sum("sentiment_sum") / F.sum("scored")).alias("value"))
-        value = F.col("value") if with_mean else F.lit(None).cast("double")
-        return agg.select(F.lit(name).alias("metric"), "bucket_start",
-                          F.lit(None).cast("string").alias("group_value"),
-                          "messages", value.alias("value"))
-
-    def share(name: str, key: str) -> DataFrame:
-        counts = (base.where(F.col(key).isNotNull()).groupBy(key)
-                      .agg(F.sum("messages").alias("messages")))
-        return _shares(counts, ()).select(
-            F.lit(name).alias("metric"), F.lit(None).cast("timestamp").alias("bucket_start"),
-            F.col(key).cast("string").alias("group_value"), "messages",
-            F.col("share").alias("value"))
-
-    return (series("sentiment", base, True)
-            .unionByName(series("subscriber_sentiment", base.where(F.col("is_subscriber")), True))
-            .unionByName(series("non_subscriber_sentiment", base.where(~F.col("is_subscriber")), True))
-            .unionByName(series("activity", base, False))
-            .unionByName(share("emotion_share", "emotion"))
-            .unionByName(share("subscriber_share", "is_subscriber")))
+    no_bucket, no_group = F.lit(None).cast("timestamp"), F.lit(None).cast("string")
+
+    def entry(name: str, bucket: Column, group: Column, counts: Column) -> Column:
+        return F.when(counts, F.struct(F.lit(name).alias("metric"), bucket.alias("bucket_start"),
+                                       group.alias("group_value")))
+
+    bucket, subscriber, emotion = F.col("bucket_start"), F.col("is_subscriber"), F.col("emotion")
+    entries = F.array(
+        entry("sentiment", bucket, no_group, F.lit(True)),
+        entry("subscriber_sentiment", bucket, no_group, subscriber),
+        entry("non_subscriber_sentiment", bucket, no_group, ~subscriber),
+        entry("activity", bucket, no_group, F.lit(True)),
+        entry("emotion_share", no_bucket, emotion, emotion.isNotNull()),
+        entry("subscriber_share", no_bucket, subscriber.cast("string"), subscriber.isNotNull()))
+    sums = (rolled.select(F.explode(F.array_compact(entries)).alias("entry"), "messages", "scored", "sentiment_sum")
+                  .groupBy("entry.metric", "entry.bucket_start", "entry.group_value")
+                  .agg(F.sum("messages").alias("messages"), F.sum("scored").alias("scored"),
+                       F.sum("sentiment_sum").alias("sentiment_sum")))
+    # Shares have no bucket, so their rows, one for each group, meet in one window;
+    # every row of a series is alone in its own.
+    total = F.sum("messages").over(Window.partitionBy("metric", "bucket_start"))
+    value = (F.when(F.col("metric").endswith("_share"), F.col("messages") / total)
+              .when(F.col("metric") != "activity", F.try_divide("sentiment_sum", "scored")))
+    return sums.select("metric", "bucket_start", "group_value", "messages", value.alias("value"))
+
+
+def dashboard_metrics(df: DataFrame, bucket: str = DEFAULT_BUCKET,
+                      time_col: str = "timestamp") -> DataFrame:
+    """The six dashboard metrics of enriched rows (see ``metrics_from_rollup``)."""
+    return metrics_from_rollup(rollup(df, bucket, ("is_subscriber", "emotion"), time_col))
 
 
 def dashboard_snapshot(df: DataFrame, as_of, span: str = DEFAULT_SPAN,

@@ -12,7 +12,7 @@ from chatlens.operators import emote_filter as EF
 from chatlens.operators import messages as M
 from chatlens.operators.scoring import default_blank as blank_defaults
 from chatlens.session import new_work_dir
-from chatlens.sinks import write_once
+from chatlens.sinks import write_version
 from chatlens.sources.records import decode_records as decode
 from chatlens.sources.tables import read_table
 
@@ -51,8 +51,7 @@ def quarantine_malformed_records(spark: SparkSession, tables_dir: str,
     this table only sets them aside for inspection.
     """
     target = target or new_work_dir(spark, "quarantine")
-    write_once(M.quarantine_malformed_records(records(spark, tables_dir)), target)
-    return spark.read.parquet(target)
+    return write_version(M.quarantine_malformed_records(records(spark, tables_dir)), target)
 
 
 def arrival_lag_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:

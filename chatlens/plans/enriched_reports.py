@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import feed, metrics
+from chatlens.sinks.history import read_history
 from chatlens.sources.enriched import read_enriched
 from chatlens.sources.tables import read_table
 
@@ -88,16 +89,26 @@ def approx_median_sentiment_over_time(spark: SparkSession, tables_dir: str,
     return metrics.approx_median_sentiment(enriched(spark, tables_dir, SERIES), bucket)
 
 
+def recent(spark: SparkSession, tables_dir: str, history: str | None, columns=None) -> DataFrame:
+    """Enriched rows from the history table at ``history``, where a time range reads
+    its own dates only, or else from the landed topic, which is parsed whole."""
+    if history is None:
+        return enriched(spark, tables_dir, columns)
+    return read_history(spark, history)
+
+
 def trailing_range(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                   span: str = metrics.DEFAULT_SPAN) -> DataFrame:
-    return metrics.trailing_range(enriched(spark, tables_dir), as_of, span)
+                   span: str = metrics.DEFAULT_SPAN, history: str | None = None) -> DataFrame:
+    rows = metrics.trailing_range(recent(spark, tables_dir, history), as_of, span)
+    return rows.drop("epoch_ms", "date", "batch_id")  # columns of the history table alone
 
 
 def dashboard_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                       span: str = metrics.DEFAULT_SPAN,
-                       bucket: str = metrics.DEFAULT_BUCKET) -> DataFrame:
-    return metrics.dashboard_snapshot(
-        enriched(spark, tables_dir, ("is_subscriber", "emotion", *SERIES)), as_of, span, bucket)
+                       span: str = metrics.DEFAULT_SPAN, bucket: str = metrics.DEFAULT_BUCKET,
+                       history: str | None = None) -> DataFrame:
+    """The six dashboard metrics over the ``span`` before ``as_of``."""
+    rows = recent(spark, tables_dir, history, ("is_subscriber", "emotion", *SERIES))
+    return metrics.dashboard_snapshot(rows, as_of, span, bucket)
 
 
 def sentiment_color(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from chatlens.operators import history as H
 from chatlens.functions.time import utc_date
 from chatlens.operators.metrics import DEFAULT_BUCKET, rollup
 from chatlens.session import new_work_dir, path_exists, write_marker
-from chatlens.sinks import write_once
+from chatlens.sinks import write_once, write_version
 from chatlens.sinks.history import next_batch, read_history, write_history
 from chatlens.sinks.rollup import MEASURES, add_batches, compact, read_rollup
 from chatlens.sources.enriched import ENRICHED_FIELDS, read_enriched
@@ -27,11 +27,10 @@ def replayed_enriched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_enriched_replays(spark: SparkSession, tables_dir: str,
                             target: str | None = None) -> DataFrame:
-    """Write history without restart replays (one row per distinct value) and
-    return it; a rerun finds the table complete and leaves it as it is."""
+    """Write history without restart replays (one row per distinct value) as a new
+    version of its table and return it."""
     target = target or new_work_dir(spark, "deduped-history")
-    write_once(H.dedupe_replays(_landed(spark, tables_dir)), target)
-    return spark.read.parquet(target)
+    return write_version(H.dedupe_replays(_landed(spark, tables_dir)), target)
 
 
 def backfill_enriched_history(spark: SparkSession, tables_dir: str,

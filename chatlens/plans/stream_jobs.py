@@ -102,10 +102,15 @@ def chat_feed_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC",
 
 def live_metrics_stream(spark: SparkSession, tables_dir: str,
                         work: str | None = None) -> DataFrame:
-    """The six dashboard metrics kept current from the enriched stream."""
+    """The six dashboard metrics kept current from the enriched stream.
+
+    Records that land more than 15 minutes behind the newest one seen are left to
+    the batch reports, so that the state stays small.
+    """
     work = work or new_work_dir(spark, "live-metrics")
     query = start_live_metrics(spark, stream_table(spark, tables_dir, "enriched_records"),
-                               f"{work}/rollup", f"{work}/checkpoint", trigger=DRAIN)
+                               f"{work}/rollup", f"{work}/checkpoint", watermark="15 minutes",
+                               trigger=DRAIN)
     query.awaitTermination()
     return live_metrics(spark, f"{work}/rollup")
 

@@ -8,11 +8,12 @@ writer ever deletes or replaces files it did not create in the same run.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame
 
-from chatlens.session import move, path_exists
+from chatlens.session import list_dir, move, path_exists
 
 
 class IncompleteOutputError(RuntimeError):
@@ -40,3 +41,16 @@ def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=()
     writer.save(attempt)
     move(spark, attempt, folder)
     return True
+
+
+def write_version(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``target`` and read it back.
+
+    A later run over more input thus returns new rows, while readers of an earlier
+    version keep theirs.
+    """
+    spark = df.sparkSession
+    found = [int(m[1]) for name in list_dir(spark, target) if (m := re.fullmatch(r"version=(\d+)", name))]
+    folder = f"{target}/version={max(found, default=0) + 1}"
+    write_once(df, folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,30 +50,41 @@ def add_batches(partials: DataFrame, target: str) -> None:
             move(spark, f"{attempt}/{name}", f"{target}/batches/{name}")
 
 
-def merged_batches(spark: SparkSession, target: str) -> list[int]:
-    found = []
-    for name in list_dir(spark, f"{target}/batches"):
-        match = re.fullmatch(r"batch_id=(\d+)", name)
-        if match and path_exists(spark, f"{target}/batches/{name}/_SUCCESS"):
-            found.append(int(match.group(1)))
-    return sorted(found)
+def merged_batches(spark: SparkSession, target: str, known: Set[int] = frozenset()) -> list[int]:
+    """Ids of all merged batches; those ``known`` to be merged are not looked into."""
+    names = list_dir(spark, f"{target}/batches")
+    ids = {int(m[1]) for name in names if (m := re.fullmatch(r"batch_id=(\d+)", name))}
+    return sorted(i for i in ids if i in known or path_exists(spark, f"{target}/batches/batch_id={i}/_SUCCESS"))
 
 
-def latest_snapshot(spark: SparkSession, target: str):
+def _as_ranges(ids: Sequence[int]) -> str:
+    """Ascending ids as text, each run of them as first-last."""
+    runs: list[list[int]] = []
+    for i in ids:
+        if runs and runs[-1][1] == i - 1:
+            runs[-1][1] = i
+        else:
+            runs.append([i, i])
+    return ",".join(f"{first}-{last}" for first, last in runs)
+
+
+def _from_ranges(text: str) -> set[int]:
+    runs = [run.split("-") for run in text.split(",") if run]
+    return {i for run in runs for i in range(int(run[0]), int(run[-1]) + 1)}
+
+
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    names = list_dir(spark, f"{target}/compacted")
+    return [int(m[1]) for name in names if (m := re.fullmatch(r"version=(\d+)", name))]
+
+
+def latest_snapshot(spark: SparkSession, target: str) -> tuple[int, set[int]] | None:
     """(version, batch ids it holds) of the newest complete snapshot, or None."""
-    best = None
-    for name in list_dir(spark, f"{target}/compacted"):
-        match = re.fullmatch(r"version=(\d+)", name)
-        if not match:
-            continue
-        manifest = read_marker(spark, f"{target}/compacted/{name}/{COMPLETE}")
-        if manifest is None:
-            continue
-        version = int(match.group(1))
-        if best is None or version > best[0]:
-            covered = {int(x) for x in manifest.split(",") if x}
-            best = (version, covered)
-    return best
+    for version in sorted(_versions(spark, target), reverse=True):
+        held = read_marker(spark, f"{target}/compacted/version={version}/{COMPLETE}")
+        if held is not None:
+            return version, _from_ranges(held)
+    return None
 
 
 def read_rollup(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
@@ -87,10 +98,10 @@ def read_rollup(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
         version, covered = snapshot
         parts.append(spark.read.parquet(f"{target}/compacted/version={version}/rows")
                           .select(*keys, *measures))
-    batches = merged_batches(spark, target) if batches is None else batches
+    batches = merged_batches(spark, target, covered) if batches is None else batches
     pending = [b for b in batches if b not in covered]
     if pending:
-        rows = spark.read.parquet(f"{target}/batches").where(F.col("batch_id").isin(pending))
+        rows = spark.read.parquet(*[f"{target}/batches/batch_id={b}" for b in pending])
         parts.append(rows.select(*keys, *measures))
     if not parts:
         raise FileNotFoundError(f"no merged batch under {target}")
@@ -107,11 +118,10 @@ def compact(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
     A batch that lands meanwhile is neither in the snapshot nor in its list, so
     readers add it once.
     """
-    batches = merged_batches(spark, target)
-    used = [int(n.split("=")[1]) for n in list_dir(spark, f"{target}/compacted")
-            if re.fullmatch(r"version=\d+", n)]
-    version = (max(used) if used else 0) + 1
+    snapshot = latest_snapshot(spark, target)
+    batches = merged_batches(spark, target, snapshot[1] if snapshot else frozenset())
+    version = max(_versions(spark, target), default=0) + 1
     folder = f"{target}/compacted/version={version}"
     write_once(read_rollup(spark, target, keys, measures, batches), f"{folder}/rows")
-    write_marker(spark, f"{folder}/{COMPLETE}", ",".join(str(b) for b in batches))
+    write_marker(spark, f"{folder}/{COMPLETE}", _as_ranges(batches))
     return version

@@ -18,18 +18,18 @@ def table_path(root: str, name: str) -> str:
 TEXT_TABLES = ("chat_records", "enriched_records", "model_replies", "ingest_requests")
 
 
+# Session setting: how many tasks the rows of a text table are dealt out to.
+SCAN_TASKS = "spark.chatlens.scanTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
+    """Deal the rows of a scan, batch or stream, out to ``SCAN_TASKS`` tasks.
 
-    A landed file with a single row group is one task however many cores
-    there are; a round-robin repartition lets the JSON parsing that follows
-    use them all.  Large inputs already have more splits than cores and are
-    left as they are, so this never adds a shuffle at scale.
+    A file with a single row group is parsed by one task however many cores there
+    are; set the number for such inputs.  Without it no row is moved.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,14 +53,8 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream of newly arriving files."""
     path = table_path(root, name)
-    landed = spark.read.parquet(path)
-    reader = spark.readStream.schema(landed.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(spark, path))
-    # Landed files that split into fewer tasks than cores are spread the same
-    # way as in batch reads (see ``spread``).
-    cores = spark.sparkContext.defaultParallelism
-    if name in TEXT_TABLES and landed.rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores)
-    return stream
+    return spread(stream) if name in TEXT_TABLES else stream

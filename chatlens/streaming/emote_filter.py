@@ -9,23 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from chatlens.operators.emote_filter import Dictionary, drop_emote_messages
 from chatlens.session import read_marker, write_marker
 from chatlens.sinks import dictionary_store as store
-from chatlens.sinks import write_once
+from chatlens.sinks.topic import write_topic
 from chatlens.sources.records import distinct_records
 from chatlens.streaming import apply_trigger
 
 
 def start_emote_filter(records: DataFrame, dictionary: Dictionary, sink: str,
                        checkpoint: str, trigger: dict | None = None,
-                       set_lookup_limit: int | None = None) -> StreamingQuery:
+                       set_lookup_limit: int | None = None, fmt: str = "parquet",
+                       options: dict | None = None) -> StreamingQuery:
     """Forward, unchanged, the records of a raw chat stream that hold no emote.
 
     The dictionary, of any size, is fixed for the life of the query.  Each
     micro-batch has a folder ``batch_id=N`` that is written once, so every record
-    lands once across restarts.
+    lands once across restarts.  With ``fmt="kafka"``, ``sink`` names a topic (see
+    ``chatlens.sinks.topic``).
     """
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(drop_emote_messages(batch, dictionary, set_lookup_limit=set_lookup_limit),
-                   f"{sink}/batch_id={batch_id}")
+        kept = drop_emote_messages(batch, dictionary, set_lookup_limit=set_lookup_limit)
+        write_topic(kept, sink, batch_id, fmt, options)
 
     writer = (distinct_records(records.select("record_id", "record_time", "value")).writeStream
               .foreachBatch(run_batch).option("checkpointLocation", checkpoint))
@@ -34,7 +36,8 @@ def start_emote_filter(records: DataFrame, dictionary: Dictionary, sink: str,
 
 def start_filter_with_reload(spark: SparkSession, records: DataFrame, dictionary_store: str,
                              sink: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None, fmt: str = "parquet",
+                             options: dict | None = None) -> StreamingQuery:
     """Filter a chat stream with the newest complete dictionary version.
 
     Each micro-batch reads the store's highest complete version, so a version
@@ -52,8 +55,8 @@ def start_filter_with_reload(spark: SparkSession, records: DataFrame, dictionary
             write_marker(spark, f"{ledger}/{batch_id}", str(version))
         names = store.read_version(spark, dictionary_store, version)
         kept = drop_emote_messages(batch, Dictionary(names.select("emote").distinct()))
-        write_once(kept.withColumn("dictionary_version", F.lit(version).cast("long")),
-                   f"{sink}/batch_id={batch_id}")
+        write_topic(kept.withColumn("dictionary_version", F.lit(version).cast("long")),
+                    sink, batch_id, fmt, options)
 
     writer = (distinct_records(records).writeStream.foreachBatch(run_batch)
                      .option("checkpointLocation", checkpoint))

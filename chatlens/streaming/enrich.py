@@ -38,23 +38,25 @@ def enrich_records(kept_records: DataFrame, backend) -> DataFrame:
 
 
 def fan_out(spark: SparkSession, enriched: DataFrame, work: str, batch_id: int,
-            history: str, topic: str) -> None:
+            history: str, topic: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Stage ``enriched`` once under ``batch_id``, then write both sinks from it.
 
     Re-running the same batch id finds the staged rows and both sink folders
-    complete and writes nothing again, so no sink gets duplicates.
+    complete and writes nothing again, so no folder gets duplicates.  ``fmt`` and
+    ``options`` are those of the topic (see ``chatlens.sinks.topic``).
     """
     staged = f"{work}/staged/batch_id={batch_id}"
     write_once(enriched, staged)
     rows = spark.read.parquet(staged)
     write_history(history_rows(rows), history, batch_id)
-    write_topic(encode_enriched(rows), topic, batch_id)
+    write_topic(encode_enriched(rows), topic, batch_id, fmt, options)
 
 
 def start_enrich_stream(spark: SparkSession, records: DataFrame, dictionary: Dictionary,
                         backend, work: str, history: str, topic: str,
                         trigger: dict | None = None,
-                        set_lookup_limit: int | None = None) -> StreamingQuery:
+                        set_lookup_limit: int | None = None, fmt: str = "parquet",
+                        options: dict | None = None) -> StreamingQuery:
     """Raw chat stream -> emote filter -> scoring -> history and enriched topic.
 
     Records are parsed once, in the same pass as the emote filter.  The filter runs
@@ -65,7 +67,7 @@ def start_enrich_stream(spark: SparkSession, records: DataFrame, dictionary: Dic
         # the source and the dedupe state are read once.
         kept = kept_messages(batch, dictionary, set_lookup_limit).persist()
         try:
-            fan_out(spark, enrich_messages(kept, backend), work, batch_id, history, topic)
+            fan_out(spark, enrich_messages(kept, backend), work, batch_id, history, topic, fmt, options)
         finally:
             kept.unpersist()
 

@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators.feed import chat_feed
 from chatlens.sources.enriched import read_enriched
-from chatlens.streaming import apply_trigger
+from chatlens.streaming import start_append
 
 
 def start_chat_feed(enriched_records: DataFrame, sink: str, checkpoint: str, tz: str = "UTC",
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, fmt: str = "parquet",
+                    options: dict | None = None) -> StreamingQuery:
     """Enriched topic stream -> display rows (time in ``tz``, icon, colour)."""
     rows = chat_feed(read_enriched(enriched_records, ("chatter_name", "timestamp", "emotion",
                                                       "sentiment", "content", "record_time")), tz)
-    writer = (rows.writeStream.format("parquet").option("path", sink)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
-    return apply_trigger(writer, trigger).start()
+    return start_append(rows, sink, checkpoint, trigger, fmt, options)

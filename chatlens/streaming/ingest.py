@@ -9,27 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.operators.ingest import (encode_raw_message, normalize_events, select_channels,
                                        strip_envelope)
-from chatlens.streaming import apply_trigger
-
-
-def _append(rows: DataFrame, sink: str, checkpoint: str, trigger) -> StreamingQuery:
-    writer = (rows.writeStream.format("parquet").option("path", sink)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
-    return apply_trigger(writer, trigger).start()
+from chatlens.streaming import start_append
 
 
 def start_listener_ingest(events: DataFrame, channels: Sequence[str], sink: str,
-                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Listener events of the chosen channels -> raw message JSON values.
-
-    The file sink's commit log gives exactly-once appends across restarts.
-    """
+                          checkpoint: str, trigger: dict | None = None,
+                          fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
+    """Listener events of the chosen channels -> raw message JSON values."""
     rows = encode_raw_message(normalize_events(select_channels(events, channels)))
-    return _append(rows, sink, checkpoint, trigger)
+    return start_append(rows, sink, checkpoint, trigger, fmt, options)
 
 
 def start_request_ingest(requests: DataFrame, sink: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, fmt: str = "parquet",
+                         options: dict | None = None) -> StreamingQuery:
     """HTTP ingest requests -> POST only, metadata stripped -> raw chat sink."""
     rows = strip_envelope(requests, keep_only_posts=True)
-    return _append(rows, sink, checkpoint, trigger)
+    return start_append(rows, sink, checkpoint, trigger, fmt, options)

@@ -1,27 +1,23 @@
 """Live dashboard metrics from the enriched stream.
 
 Each refresh (30 seconds by default) takes the newly landed enriched records,
-drops landed copies (streaming dedupe whose state the 15-minute watermark on
-record time bounds), aggregates the batch into a partial rollup keyed by
-(bucket, channel, subscriber flag, emotion) and merges it into a rollup
-table (see ``chatlens.sinks.rollup``).  Late rows therefore update their old
-bucket instead of being lost, a replayed batch is not counted twice, and the
-six metrics are derived from sums, never by averaging averages.
+drops landed copies, aggregates the batch into a partial rollup keyed by
+(bucket, channel, subscriber flag, emotion) and merges it into a rollup table
+(see ``chatlens.sinks.rollup``), which is compacted now and then.  Late rows
+update their old bucket, a replayed batch is not counted twice, and the six
+metrics are derived from sums, never by averaging averages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatlens.operators.metrics import DEFAULT_BUCKET, _shares, rollup
-from chatlens.sinks.rollup import add_batch, read_rollup
+from chatlens.operators.metrics import DEFAULT_BUCKET, metrics_from_rollup, rollup
+from chatlens.sinks.rollup import add_batch, compact, read_rollup
 from chatlens.sources.enriched import parse_enriched
 from chatlens.streaming import apply_trigger
 
-KEYS = ("bucket_start", "channel", "is_subscriber", "emotion")
-
 
 def merge_batch(spark: SparkSession, enriched: DataFrame, rollup_table: str, batch_id: int,
                 bucket: str = DEFAULT_BUCKET) -> None:
@@ -31,48 +27,28 @@ def merge_batch(spark: SparkSession, enriched: DataFrame, rollup_table: str, bat
 
 def start_live_metrics(spark: SparkSession, enriched_records: DataFrame, rollup_table: str,
                        checkpoint: str, bucket: str = DEFAULT_BUCKET,
-                       watermark: str = "15 minutes",
-                       trigger: dict | None = None) -> StreamingQuery:
-    rows = (parse_enriched(enriched_records)
-            .withWatermark("record_time", watermark)
-            .dropDuplicates(["message_id", "record_time"]))
+                       watermark: str | None = None, trigger: dict | None = None,
+                       compact_every: int = 100) -> StreamingQuery:
+    """Keep the rollup table current.
+
+    Every record counts once, however late it lands; for that the ids of all
+    records are kept as state.  A ``watermark`` on record time bounds the state,
+    at the price of records that land later than it.  The rollup is compacted
+    after every ``compact_every`` batches.
+    """
+    rows = parse_enriched(enriched_records)
+    if watermark is None:
+        rows = rows.dropDuplicates(["message_id"])
+    else:
+        rows = rows.withWatermark("record_time", watermark).dropDuplicates(["message_id", "record_time"])
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, rollup_table, batch_id, bucket)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, rollup_table)
 
     writer = rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    return apply_trigger(writer, trigger or {"processingTime": "30 seconds"}).start()
-
-
-def metrics_from_rollup(rollup: DataFrame) -> DataFrame:
-    """The six metrics (metric, bucket_start, group_value, messages, value)
-    from a rollup with columns bucket_start, channel, is_subscriber, emotion,
-    messages, scored, sentiment_sum."""
-
-    def series(name, rows, with_mean):
-        agg = rows.groupBy("bucket_start").agg(
-            F.sum("messages").alias("messages"),
-            (F.sum("sentiment_sum") / F.sum("scored")).alias("value"))
-        value = F.col("value") if with_mean else F.lit(None).cast("double")
-        return agg.select(F.lit(name).alias("metric"), "bucket_start",
-                          F.lit(None).cast("string").alias("group_value"), "messages",
-                          value.alias("value"))
-
-    def share(name, key):
-        counts = (rollup.where(F.col(key).isNotNull()).groupBy(key)
-                        .agg(F.sum("messages").alias("messages")))
-        return _shares(counts, ()).select(
-            F.lit(name).alias("metric"), F.lit(None).cast("timestamp").alias("bucket_start"),
-            F.col(key).cast("string").alias("group_value"), "messages",
-            F.col("share").alias("value"))
-
-    return (series("sentiment", rollup, True)
-            .unionByName(series("subscriber_sentiment", rollup.where(F.col("is_subscriber")), True))
-            .unionByName(series("non_subscriber_sentiment",
-                                rollup.where(~F.col("is_subscriber")), True))
-            .unionByName(series("activity", rollup, False))
-            .unionByName(share("emotion_share", "emotion"))
-            .unionByName(share("subscriber_share", "is_subscriber")))
+    return apply_trigger(writer, trigger).start()
 
 
 def live_metrics(spark: SparkSession, rollup_table: str) -> DataFrame:

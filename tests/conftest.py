@@ -23,6 +23,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": f"{work}/checkpoints",
         "spark.driver.memory": "8g",
+        "spark.chatlens.scanTasks": "8",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
