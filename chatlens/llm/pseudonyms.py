@@ -36,6 +36,7 @@ PATTERN = re.compile("|".join([
     r"(?P<number>(?<![\d.,])\d(?:[ -]?\d){12,18}(?![\d]))",
 ]))
 HAS_DATA = re.compile(r"\d|@")
+HEXADECIMAL = frozenset("0123456789abcdef")
 
 
 class Permutation:
@@ -99,10 +100,10 @@ def _number(permute: Permutation, text: str) -> str | None:
     return _refill(text, body + luhn_digit(body), str.isdigit)
 
 
-def _letters(permute: Permutation, text: str) -> str:
-    """Permute letters among letters and digits among digits; case and marks stay."""
+def _letters(permute: Permutation, text: str, hexadecimal: bool = False) -> str:
+    """Permute letters among letters and digits among digits, or ``hexadecimal``
+    digits among each other; case and marks stay."""
     lower, rank, size = text.lower(), 0, 1
-    hexadecimal = all(c in "0123456789abcdef" for c in lower)
     radix = [16 if hexadecimal else 10 if c.isdigit() else 26 if c.isalpha() else 1 for c in lower]
     base = ["0123456789abcdef" if r == 16 else "0123456789" if r == 10 else "abcdefghijklmnopqrstuvwxyz"
             for r in radix]
@@ -117,6 +118,17 @@ def _letters(permute: Permutation, text: str) -> str:
     return "".join(reversed(out))
 
 
+def _secret(permute: Permutation, text: str) -> str:
+    """Hexadecimal keys stay hexadecimal.  Others never become so: they are permuted
+    again until they are not, so that no two keys share a pseudonym."""
+    if HEXADECIMAL.issuperset(text.lower()):
+        return _letters(permute, text, hexadecimal=True)
+    while True:
+        text = _letters(permute, text)
+        if not HEXADECIMAL.issuperset(text.lower()):
+            return text
+
+
 def _date(permute: Permutation, text: str) -> str | None:
     form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
     try:
@@ -146,7 +158,7 @@ def _phone(permute: Permutation, text: str) -> str:
     return _digits(permute, text, keep=len(country))
 
 
-RULES = {"email": _email, "secret": _letters, "phone": _phone, "ip": _address, "date": _date,
+RULES = {"email": _email, "secret": _secret, "phone": _phone, "ip": _address, "date": _date,
          "ssn": _digits, "number": _number}
 
 
@@ -176,8 +188,8 @@ def pseudonymize(df: DataFrame, key: bytes, text: str = "text") -> DataFrame:
 
     Covers e-mail addresses, phone numbers, IPv4 addresses, calendar dates, social
     security and card numbers, and long mixed keys or tokens.  Values that fail
-    their format's check stay, such as a 13th month or a wrong check digit.  A null text stays null with
-    0 replaced.  ``key`` is a secret: whoever has it can undo the pseudonyms.
+    their format's check stay, such as a 13th month or a wrong check digit.  A null
+    text stays null with 0 replaced.  ``key`` is a secret: whoever has it can undo the pseudonyms.
     """
     @F.arrow_udf("text string, n_replaced long")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

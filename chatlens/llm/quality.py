@@ -76,11 +76,11 @@ class NeighbourModel:
         return np.clip(np.concatenate(scores), 0, 1) if scores else np.zeros(0)
 
 
-def fit(labelled: DataFrame, text: str, label: str, key: str, per_label: int = 2000) -> NeighbourModel:
-    """Fit on at most ``per_label`` rows of each label (0 and 1), picked by a hash of ``key``.
+def fit(labelled: DataFrame, text: str, label: str, key: str) -> NeighbourModel:
+    """Fit on rows labelled 0 or 1, one for each ``key``; ``sample_labels`` bounds them.
 
-    Rows without a text or label are left out.  Without any labelled row, every
-    score is 0.5.
+    Rows without a text or label are left out; of several with the same key, the
+    smallest text counts.  Without any labelled row, every score is 0.5.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +88,8 @@ def fit(labelled: DataFrame, text: str, label: str, key: str, per_label: int = 2
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["terms", "label"])
 
     usable = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)) \
-        .select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), key)
+        .select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key")) \
+        .groupBy("key").agg(F.min(F.struct("text", "label")).alias("row")).select("row.*")
     counted = usable.mapInArrow(count, "terms binary, label int").toArrow()
     if not counted.num_rows:
         return NeighbourModel(np.zeros((2, TERMS), np.float32), np.array([0, 1]))
