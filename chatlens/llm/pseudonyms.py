@@ -26,15 +26,17 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 
 # Marks may stand between the groups of a phone number, as in noisy text.
 GAP = r"[^\w\n]{1,8}"
-PATTERN = re.compile("|".join([
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8})",
-    r"(?P<secret>(?<![0-9A-Za-z])(?=[0-9A-Za-z_-]{0,127}[0-9])(?=[0-9A-Za-z_-]{0,127}[A-Za-z])[0-9A-Za-z_-]{32,128}(?![0-9A-Za-z]))",
-    rf"(?P<phone>(?<!\w)\+\d{{1,3}}{GAP}\d{{2,4}}{GAP}\d{{3,4}}{GAP}\d{{4}}(?!\d))",
-    r"(?P<ip>(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d))",
-    r"(?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![./-]?\d))",
-    r"(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d))",
-    r"(?P<number>(?<![\d.,])\d(?:[ -]?\d){12,18}(?![\d]))",
-]))
+EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}")
+SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Za-z_-]{0,127}[0-9])(?=[0-9A-Za-z_-]{0,127}[A-Za-z])[0-9A-Za-z_-]{32,128}(?![0-9A-Za-z])")
+PHONE = re.compile(rf"(?<!\w)\+\d{{1,3}}{GAP}\d{{2,4}}{GAP}\d{{3,4}}{GAP}\d{{4}}(?!\d)")
+ADDRESS = re.compile(r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)")
+DATE = re.compile(r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![./-]?\d)")
+SSN = re.compile(r"(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d)")
+DIGIT_GROUPS = re.compile(r"(?<!\d)(?<!\d\.)\d+(?:[ -]\d+)*")
+GROUP = re.compile(r"\d+")
+CARD_DIGITS = range(13, 20)
+# How card numbers are printed when they are not in one piece.
+CARD_LAYOUTS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)]
 HAS_DATA = re.compile(r"\d|@")
 HEXADECIMAL = frozenset("0123456789abcdef")
 
@@ -79,6 +81,37 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _is_card(digits: str) -> bool:
+    return len(digits) in CARD_DIGITS and luhn_digit(digits[:-1]) == digits[-1]
+
+
+def _cards(text: str, printed: bool) -> Iterator[tuple[int, int]]:
+    """Where card numbers stand among groups of digits; other numbers may be beside them.
+
+    With ``printed`` only numbers in one piece or a usual layout count, else any
+    groups with a right check digit, the longest first.
+    """
+    for run in DIGIT_GROUPS.finditer(text):
+        if run.end() - run.start() < CARD_DIGITS[0]:
+            continue
+        groups, at = [g.span() for g in GROUP.finditer(text, *run.span())], 0
+        while at < len(groups):
+            if printed:
+                sizes = tuple(b - a for a, b in groups[at:at + 5])
+                counts = [1, *(len(layout) for layout in CARD_LAYOUTS if sizes[:len(layout)] == layout)]
+            else:
+                counts = range(min(CARD_DIGITS[-1], len(groups) - at), 0, -1)
+            start = groups[at][0]
+            for count in counts:
+                end = groups[at + count - 1][1]
+                if end - start < 2 * CARD_DIGITS[-1] and _is_card("".join(GROUP.findall(text, start, end))):
+                    yield start, end
+                    at += count
+                    break
+            else:
+                at += 1
+
+
 def _refill(template: str, symbols: str, kind: Callable[[str], bool]) -> str:
     """Put ``symbols`` in place of the characters of ``template`` that are of ``kind``."""
     rest = iter(symbols)
@@ -92,10 +125,8 @@ def _digits(permute: Permutation, text: str, keep: int = 0) -> str:
     return _refill(text, digits[:keep] + f"{permute(int(rest), 10 ** len(rest)):0{len(rest)}d}", str.isdigit)
 
 
-def _number(permute: Permutation, text: str) -> str | None:
+def _number(permute: Permutation, text: str) -> str:
     digits = "".join(c for c in text if c.isdigit())
-    if luhn_digit(digits[:-1]) != digits[-1]:
-        return None  # some other long number
     body = f"{permute(int(digits[:-1]), 10 ** (len(digits) - 1)):0{len(digits) - 1}d}"
     return _refill(text, body + luhn_digit(body), str.isdigit)
 
@@ -162,6 +193,16 @@ RULES = {"email": _email, "secret": _secret, "phone": _phone, "ip": _address, "d
          "ssn": _digits, "number": _number}
 
 
+def _matches(pattern: re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
+    return lambda text: (match.span() for match in pattern.finditer(text))
+
+
+# Each kind is looked for in what the ones before it left.
+FINDERS = [("email", _matches(EMAIL)), ("secret", _matches(SECRET)), ("ip", _matches(ADDRESS)),
+           ("date", _matches(DATE)), ("ssn", _matches(SSN)), ("number", lambda text: _cards(text, True)),
+           ("phone", _matches(PHONE)), ("number", lambda text: _cards(text, False))]
+
+
 class Pseudonyms:
     def __init__(self, key: bytes):
         self.permute = Permutation(hashlib.sha256(key).digest())
@@ -172,15 +213,24 @@ class Pseudonyms:
 
     def replace(self, text: str) -> tuple[str, int]:
         """(text with pseudonyms, how many values were replaced)."""
-        replaced = 0
-
-        def put(match: re.Match) -> str:
-            nonlocal replaced
-            new = self.of(match.lastgroup, match[0])
-            replaced += new is not None
-            return match[0] if new is None else new
-
-        return PATTERN.sub(put, text), replaced
+        left, found = text, []
+        for kind, spans in FINDERS:
+            new = [(start, end, name) for start, end in spans(left)
+                   if (name := self.of(kind, text[start:end])) is not None]
+            if new:
+                # A line break ends every kind of value, so nothing reaches across.
+                left = _put(left, [(start, end, "\n" * (end - start)) for start, end, _ in new])
+                found += new
+        return _put(text, sorted(found)), len(found)
+
+
+def _put(text: str, parts: list[tuple[int, int, str]]) -> str:
+    """Put new parts in place of those from start to end, which are in order."""
+    out, at = [], 0
+    for start, end, new in parts:
+        out += [text[at:start], new]
+        at = end
+    return "".join([*out, text[at:]])
 
 
 def pseudonymize(df: DataFrame, key: bytes, text: str = "text") -> DataFrame:
