@@ -24,11 +24,27 @@ from chatlens.llm.frames import with_results
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-# Marks may stand between the groups of a phone number, as in noisy text.
-GAP = r"[^\w\n]{1,8}"
 EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}")
-SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Za-z_-]{0,127}[0-9])(?=[0-9A-Za-z_-]{0,127}[A-Za-z])[0-9A-Za-z_-]{32,128}(?![0-9A-Za-z])")
-PHONE = re.compile(rf"(?<!\w)\+\d{{1,3}}{GAP}\d{{2,4}}{GAP}\d{{3,4}}{GAP}\d{{4}}(?!\d)")
+SECRET = re.compile(r"[0-9A-Za-z_-]{32,}")
+PIECE = 128  # characters of a long key that are numbered at a time
+# Marks may stand between the groups of a phone number, as in noisy text.
+ABROAD = re.compile(r"(?:(?<![\w+])\+|(?<![\w+.,-])00(?=[1-9]\d{0,2}[ ./(-]))\(?[1-9]\d*(?:[^\w\n]{1,8}\d+){0,14}")
+# Digits after the country code; other countries have up to 15 with the code.
+COUNTRY_DIGITS = {"1": (10, 10), "7": (10, 10), "30": (10, 10), "31": (9, 9), "32": (8, 9), "33": (9, 9),
+                  "34": (9, 9), "39": (9, 10), "41": (9, 9), "44": (9, 10), "45": (8, 8), "46": (7, 9),
+                  "47": (8, 8), "48": (9, 9), "49": (6, 11), "52": (10, 10), "54": (10, 11), "55": (10, 11),
+                  "56": (9, 9), "57": (10, 10), "351": (9, 9), "353": (7, 9)}
+TWO_DIGIT_CODES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+                            "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+# National numbers.  One in a single piece needs its leading 0, or it looks like any number.
+NATIONAL = re.compile(r"(?<![\w+])(?<!\d[.,/-])(?:" + "|".join([
+    r"(?:1[ .-])?(?:\(\d{3}\)[ .-]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}",  # North America
+    r"0[1-9](?:[ .-]?\d\d){4}",  # France
+    r"[6-9]\d\d([ -])\d{3}\1\d{3}|[6-9]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}[ -]\d\d[ -]\d\d",  # Spain
+    r"(?:\(0[1-9]\d{1,4}\)|0[1-9]\d{1,4})[ /-]{1,3}"  # Germany, Great Britain
+    r"(?:\d{3,4}[ -]\d{3,5}|\d\d(?: \d\d){2,3}|\d{4,8}(?:-\d{1,5})?|\d{3})",
+    r"0[1-9]\d{8,10}",
+]) + r")(?!\w|[.,/-]\d)")
 ADDRESS = re.compile(r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)")
 DATE = re.compile(r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![./-]?\d)")
 SSN = re.compile(r"(?<![\d-])\d{3}-\d\d-\d{4}(?!-?\d)")
@@ -102,8 +118,11 @@ def _cards(text: str, printed: bool) -> Iterator[tuple[int, int]]:
             else:
                 counts = range(min(CARD_DIGITS[-1], len(groups) - at), 0, -1)
             start = groups[at][0]
+            abroad = text[max(0, start - 1):start] == "+"  # a phone number has up to 15 digits
             for count in counts:
                 end = groups[at + count - 1][1]
+                if end - start < (16 if abroad else 0):
+                    continue
                 if end - start < 2 * CARD_DIGITS[-1] and _is_card("".join(GROUP.findall(text, start, end))):
                     yield start, end
                     at += count
@@ -112,6 +131,36 @@ def _cards(text: str, printed: bool) -> Iterator[tuple[int, int]]:
                 at += 1
 
 
+def _country(digits: str) -> str:
+    return digits[:1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3]
+
+
+def _phones_abroad(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers with a country code, up to the last group that the country's numbers can have."""
+    at = 0
+    while match := ABROAD.search(text, at):
+        start = match.start() + (1 if match[0][0] == "+" else 2)
+        groups, digits, ends = list(GROUP.finditer(text, start, match.end())), "", []
+        for group in groups:
+            # A 0 in brackets is dialled only within the country.
+            if not (group[0] == "0" and text[group.start() - 1] == "(" and text[group.end():group.end() + 1] == ")"):
+                digits += group[0]
+            ends.append((len(digits), group.end()))
+        code = _country(digits)
+        least, most = COUNTRY_DIGITS.get(code, (7, 15 - len(code)))
+        fitting = [end for count, end in ends if least <= count - len(code) <= most] or \
+            [end for count, end in ends if 8 <= count <= 15]
+        at = fitting[-1] if fitting else groups[0].end()
+        if fitting:
+            yield match.start(), at
+
+
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    for match in SECRET.finditer(text):
+        if re.search("[0-9]", match[0]) and re.search("[A-Za-z]", match[0]):
+            yield match.span()
+
+
 def _refill(template: str, symbols: str, kind: Callable[[str], bool]) -> str:
     """Put ``symbols`` in place of the characters of ``template`` that are of ``kind``."""
     rest = iter(symbols)
@@ -134,6 +183,11 @@ def _number(permute: Permutation, text: str) -> str:
 def _letters(permute: Permutation, text: str, hexadecimal: bool = False) -> str:
     """Permute letters among letters and digits among digits, or ``hexadecimal``
     digits among each other; case and marks stay."""
+    upper = text != text.lower() and text == text.upper()
+    return "".join(_piece(permute, text[at:at + PIECE], hexadecimal, upper) for at in range(0, len(text), PIECE))
+
+
+def _piece(permute: Permutation, text: str, hexadecimal: bool, upper: bool) -> str:
     lower, rank, size = text.lower(), 0, 1
     radix = [16 if hexadecimal else 10 if c.isdigit() else 26 if c.isalpha() else 1 for c in lower]
     base = ["0123456789abcdef" if r == 16 else "0123456789" if r == 10 else "abcdefghijklmnopqrstuvwxyz"
@@ -141,7 +195,6 @@ def _letters(permute: Permutation, text: str, hexadecimal: bool = False) -> str:
     for c, r, alphabet in zip(lower, radix, base, strict=True):
         rank, size = rank * r + (alphabet.index(c) if r > 1 else 0), size * r
     rank, out = permute(rank, size), []
-    upper = text != lower and text == text.upper()
     for c, r, alphabet in zip(reversed(text), reversed(radix), reversed(base), strict=True):
         rank, digit = divmod(rank, r)
         new = alphabet[digit] if r > 1 else c
@@ -185,8 +238,15 @@ def _email(permute: Permutation, text: str) -> str:
 
 
 def _phone(permute: Permutation, text: str) -> str:
-    country = re.match(r"\+(\d+)", text)[1]
-    return _digits(permute, text, keep=len(country))
+    """The digits after the country code, or after the 0 or 1 dialled before a
+    national number, are permuted, so both ways to write a number stay linked."""
+    digits = "".join(c for c in text if c.isdigit())
+    if text[0] == "+" or digits[:2] == "00":
+        dialled = 0 if text[0] == "+" else 2
+        keep = dialled + len(_country(digits[dialled:])) + ("(0)" in text)
+    else:
+        keep = int(digits[0] == "0" or digits[0] == "1" and len(digits) == 11)
+    return _digits(permute, text, keep)
 
 
 RULES = {"email": _email, "secret": _secret, "phone": _phone, "ip": _address, "date": _date,
@@ -198,9 +258,10 @@ def _matches(pattern: re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
 
 
 # Each kind is looked for in what the ones before it left.
-FINDERS = [("email", _matches(EMAIL)), ("secret", _matches(SECRET)), ("ip", _matches(ADDRESS)),
+FINDERS = [("email", _matches(EMAIL)), ("secret", _secrets), ("ip", _matches(ADDRESS)),
            ("date", _matches(DATE)), ("ssn", _matches(SSN)), ("number", lambda text: _cards(text, True)),
-           ("phone", _matches(PHONE)), ("number", lambda text: _cards(text, False))]
+           ("phone", _phones_abroad), ("phone", _matches(NATIONAL)),
+           ("number", lambda text: _cards(text, False))]
 
 
 class Pseudonyms:
@@ -236,7 +297,8 @@ def _put(text: str, parts: list[tuple[int, int, str]]) -> str:
 def pseudonymize(df: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """Replace personal data in the column ``text`` and add ``n_replaced`` (long).
 
-    Covers e-mail addresses, phone numbers, IPv4 addresses, calendar dates, social
+    Covers e-mail addresses, phone numbers (international ones, and national ones as
+    written in English, French, German and Spanish), IPv4 addresses, calendar dates, social
     security and card numbers, and long mixed keys or tokens.  Values that fail
     their format's check stay, such as a 13th month or a wrong check digit.  A null
     text stays null with 0 replaced.  ``key`` is a secret: whoever has it can undo the pseudonyms.
