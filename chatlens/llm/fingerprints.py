@@ -55,18 +55,7 @@ def fingerprint(found: Column) -> Column:
         F.lower(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), SIGNATURE, "0")), "")
 
 
-def likeness(one: Column, other: Column, least: float = 0.05) -> Column:
-    """Jaccard similarity of two signature sets, 0 where it is below ``least``.
-
-    Sets fall into partitions by length, each up to ``1 / least`` times as long as
-    the one before.  Only sets of the same or neighbouring partitions whose
-    lengths allow the similarity are compared; the others cannot reach it.
-    """
-    def partition(size: Column) -> Column:
-        return F.floor(F.log(size.cast("double")) / F.log(F.lit(1 / least)))
-
-    a, b = F.size(one), F.size(other)
-    near = (F.abs(partition(a) - partition(b)) <= 1) & (F.least(a, b) >= F.greatest(a, b) * least)
+def likeness(one: Column, other: Column) -> Column:
+    """Jaccard similarity of two signature sets; that of two empty ones is 0."""
     shared = F.size(F.array_intersect(one, other))
-    jaccard = shared / (a + b - shared)
-    return F.coalesce(F.when(near, F.when(jaccard >= least, jaccard)), F.lit(0.0))
+    return shared / F.greatest(F.size(one) + F.size(other) - shared, F.lit(1))
