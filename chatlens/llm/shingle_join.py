@@ -8,7 +8,7 @@ document that can still reach T, and the long ones are only probed for those.
 Most documents drop out before: shingles that occur once in all texts are found
 first, and a document can only be linked if enough of its shingles are shared.
 The others are split into families that share rare shingles, and each family is
-searched on its own, a large one in blocks.  Equal sets are searched once, and
+searched on its own, a large one by pairs of blocks.  Equal sets are searched once, and
 documents already known to be connected are not compared again, so a group of
 many copies costs no more than its size.
 """
@@ -243,43 +243,42 @@ def _search(percent: int):
     return run
 
 
+def _dealt(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Deal the members of large families out to searches of at most two blocks.
+
+    A block holds sets of similar size.  Each block meets itself and every other
+    whose sizes allow a link; ``search`` names the pair, and one of the two asks.
+    """
+    # Linked sets are of the same or neighbouring classes of size.
+    members = members.withColumn("class", F.floor(F.log("size") / F.log(F.lit(100.1 / percent))))
+    counts = members.groupBy("family", "class").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    members = members.join(counts, ["family", "class"]) \
+        .withColumn("block", F.pmod(F.xxhash64("doc"), "blocks")).drop("blocks")
+    cells = counts.select("family", "class", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    low, high = F.struct("low.class", "low.block"), F.struct("high.class", "high.block")
+    pairs = cells.alias("low").join(cells.alias("high"), F.expr(
+        "low.family = high.family and high.class between low.class and low.class + 1")).where(low <= high) \
+        .select("low.family", low.alias("one"), high.alias("other"))
+    search = F.xxhash64("family", "one", "other").alias("search")
+    sides = pairs.select("family", "one.*", search, (F.col("one") != F.col("other")).alias("asks")).unionByName(
+        pairs.where("one <> other").select("family", "other.*", search, F.lit(False).alias("asks")))
+    return members.join(sides, ["family", "class", "block"]).drop("class", "block")
+
+
 def _link_families(sets: DataFrame, percent: int, block: int) -> DataFrame:
     """Search each family of sets that share rare shingles; returns links ``a, b``."""
     lists = sets.select("doc", F.explode("rare").alias("shingle"))
     heads = lists.groupBy("shingle").agg(F.min("doc").alias("head"), F.count("*").alias("docs")).where("docs > 1")
     family = components(lists.join(heads, "shingle").select(F.col("doc").alias("a"), F.col("head").alias("b"))
                         .distinct(), "families").withColumnsRenamed({"node": "doc", "component": "family"})
-    counts = family.groupBy("family").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    members = sets.drop("rare").join(family.join(counts, "family"), "doc")
+    counts = family.groupBy("family").agg((F.count("*") > block).alias("large"))
+    members = materialize(sets.drop("rare").join(family.join(counts, "family"), "doc"), "family-members")
     groups = max(1, -(-sets.count() * 4 // block))
-    # Small families share a search; a large one has a search for each block.
-    small = F.col("blocks") == 1
-    members = materialize(members.withColumns({
-        "family": F.when(small, F.pmod(F.xxhash64("family"), F.lit(groups))).otherwise(F.col("family")),
-        "block": F.when(small, F.lit(-1)).otherwise(F.pmod(F.xxhash64("doc"), F.col("blocks")))}), "family-members")
-
-    def searched(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("family", "block").applyInArrow(_search(percent), "a long, b long")
-
-    links = materialize(searched(members.withColumn("asks", F.lit(False))), "links")
-    large = members.where("block >= 0")
-    if large.isEmpty():
-        return links
-    # Blocks of one family: first one document of each connected part asks the
-    # other blocks, then all that are still outside the family's largest part.
-    for everyone in (False, True):
-        part = large.join(components(links).withColumnRenamed("node", "doc"), "doc", "left") \
-            .withColumn("component", F.coalesce("component", "doc"))
-        parts = part.groupBy("family", "component").agg(F.count("*").alias("docs"), F.min("doc").alias("first"))
-        largest = parts.groupBy("family").agg(F.max_by("component", F.struct("docs", "component")).alias("main"))
-        asking = part.join(largest, "family").where("component <> main") if everyone else \
-            part.join(parts.select(F.col("first").alias("doc")), "doc", "left_semi")
-        asking = asking.withColumn("own", F.col("block")) \
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block <> own")
-        both = large.withColumn("asks", F.lit(False)).unionByName(
-            asking.select(*large.columns, F.lit(True).alias("asks")))
-        links = materialize(links.unionByName(searched(both)), "links")
-    return links
+    # Small families share a search.
+    small = members.where("not large").withColumns({
+        "search": F.pmod(F.xxhash64("family"), F.lit(groups)), "asks": F.lit(False)})
+    searches = small.unionByName(_dealt(members.where("large"), percent, block))
+    return materialize(searches.groupBy("large", "search").applyInArrow(_search(percent), "a long, b long"), "links")
 
 
 def near_duplicates(df: DataFrame, key: str, text: str = "text", words: int = 5, percent: int = 75,

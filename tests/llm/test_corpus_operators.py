@@ -36,6 +36,21 @@ def test_near_duplicates_equal_brute_force(spark, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_components(rows)
 
 
+def test_searches_of_a_large_family_hold_two_blocks(spark):
+    members = spark.range(2000).selectExpr("id as doc", "7L as family", "100 + id % 300 as size")
+    dealt = shingle_join._dealt(members, 75, 100)
+    assert dealt.groupBy("search").count().agg({"count": "max"}).first()[0] < 2.8 * 100
+    sizes = {r.doc: r.size for r in members.collect()}
+    held = {}
+    for r in dealt.collect():
+        held.setdefault(r.search, ([], []))[r.asks].append(r.doc)
+    met = [(min(a, b), max(a, b)) for rest, asking in held.values()
+           for a in (asking or rest) for b in rest if asking or a < b]
+    assert len(met) == len(set(met))
+    assert {(a, b) for a in sizes for b in range(a + 1, 2000)
+            if 4 * min(sizes[a], sizes[b]) >= 3 * max(sizes[a], sizes[b])} <= set(met)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string"), "doc_id").count() == 0
 
