@@ -8,9 +8,9 @@ document that can still reach T, and the long ones are only probed for those.
 Most documents drop out before: shingles that occur once in all texts are found
 first, and a document can only be linked if enough of its shingles are shared.
 The others are split into families that share rare shingles, and each family is
-searched on its own, a large one by pairs of blocks.  Equal sets are searched once, and
-documents already known to be connected are not compared again, so a group of
-many copies costs no more than its size.
+searched on its own, a large one by pairs of blocks.  Equal sets are searched once and count
+as many links as they have rows, so a group of many copies costs no more than its
+size.  Every pair of different sets that can be linked is compared.
 """
 
 from __future__ import annotations
@@ -191,13 +191,15 @@ class _Lists:
         return [self.owner[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist(), strict=True)]
 
 
-def search_links(sets: list[np.ndarray], sizes: np.ndarray, short: np.ndarray, percent: int,
-                 asks: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
-    """Links that connect whatever is linked, as pairs of positions.
+def search_links(sets: list[np.ndarray], sizes: np.ndarray, short: np.ndarray, rows: np.ndarray,
+                 percent: int, asks: np.ndarray | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect whatever is linked, as pairs of positions, and for each
+    set the number of ``rows`` that all sets linked with it have.
 
     Without ``asks`` every set searches those before it; with it, the marked ones
     search the others.
     """
+    linked, connecting = np.zeros(len(sets), dtype=np.int64), []
     held = [s if asks is None or not asks[i] else s[:0] for i, s in enumerate(sets)]
     rare = _Lists([s[:k] for s, k in zip(held, short, strict=True)])
     lists = _Lists(held)
@@ -210,25 +212,33 @@ def search_links(sets: list[np.ndarray], sizes: np.ndarray, short: np.ndarray, p
         # Sorting joins the ascending runs, as a heap would, and counts each set.
         near, shared = np.unique(np.concatenate(merged), return_counts=True)
         needed = -(-percent * (sizes[x] + sizes[near]) // (100 + percent))
-        open_ = (np.minimum(sizes[x], sizes[near]) >= needed) & (group[near] != group[x])
+        open_ = (np.minimum(sizes[x], sizes[near]) >= needed)
         near, needed = near[open_], needed[open_]
         if not len(near):
             continue
         # The merged lists hold only sets for which the shingle is rare as well.
-        shared, probes = np.zeros(len(near), dtype=np.int64), lists.of(sets[x])
-        for left, found in zip(range(len(probes) - 1, -1, -1), probes, strict=True):
-            at = np.searchsorted(found, near)
-            shared += found[np.minimum(at, len(found) - 1)] == near
-            if left % 16 == 0:
-                possible = shared + left >= needed
-                if not possible.all():
-                    near, needed, shared = near[possible], needed[possible], shared[possible]
-                    if not len(near):
-                        break
-        for y in near[shared >= needed].tolist():
+        probes = lists.of(sets[x])
+        if sum(map(len, probes)) <= 16 * len(near) * len(probes):  # counting all is faster than probing
+            shared = np.bincount(np.concatenate(probes), minlength=len(sets))[near] if probes else 0 * near
+        else:
+            shared = np.zeros(len(near), dtype=np.int64)
+            for left, found in zip(range(len(probes) - 1, -1, -1), probes, strict=True):
+                at = np.searchsorted(found, near)
+                shared += found[np.minimum(at, len(found) - 1)] == near
+                if left % 16 == 0:
+                    possible = shared + left >= needed
+                    if not possible.all():
+                        near, needed, shared = near[possible], needed[possible], shared[possible]
+                        if not len(near):
+                            break
+        near = near[shared >= needed]
+        linked[x] += rows[near].sum()
+        linked[near] += rows[x]
+        for y in near[group[near] != group[x]].tolist():
             if group[y] != group[x]:
-                yield x, y
+                connecting.append((x, y))
                 group[group == group[y]] = group[x]
+    return connecting, linked
 
 
 def _search(percent: int):
@@ -236,10 +246,12 @@ def _search(percent: int):
         docs = table.column("doc").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         asks = table.column("asks").to_numpy(zero_copy_only=False)
-        found = list(search_links(sets, table.column("size").to_numpy(), table.column("short").to_numpy(),
-                                  percent, asks if asks.any() else None))
-        return pa.table({"a": pa.array([docs[x] for x, _ in found], pa.int64()),
-                         "b": pa.array([docs[y] for _, y in found], pa.int64())})
+        found, linked = search_links(sets, table.column("size").to_numpy(), table.column("short").to_numpy(),
+                                     table.column("rows").to_numpy(), percent, asks if asks.any() else None)
+        own = np.flatnonzero(linked)
+        return pa.table({"a": pa.array([docs[x] for x, _ in found] + docs[own].tolist(), pa.int64()),
+                         "b": pa.array([docs[y] for _, y in found] + docs[own].tolist(), pa.int64()),
+                         "n_links": pa.array([0] * len(found) + linked[own].tolist(), pa.int64())})
     return run
 
 
@@ -265,29 +277,37 @@ def _dealt(members: DataFrame, percent: int, block: int) -> DataFrame:
     return members.join(sides, ["family", "class", "block"]).drop("class", "block")
 
 
-def _link_families(sets: DataFrame, percent: int, block: int) -> DataFrame:
-    """Search each family of sets that share rare shingles; returns links ``a, b``."""
+def _link_families(sets: DataFrame, copies: DataFrame, percent: int, block: int) -> DataFrame:
+    """Search each family of sets that share rare shingles.
+
+    Returns links ``a, b`` that connect whatever is linked, and rows with ``a = b``
+    whose ``n_links`` add up to the links of ``a`` with rows of other sets.
+    """
     lists = sets.select("doc", F.explode("rare").alias("shingle"))
     heads = lists.groupBy("shingle").agg(F.min("doc").alias("head"), F.count("*").alias("docs")).where("docs > 1")
     family = components(lists.join(heads, "shingle").select(F.col("doc").alias("a"), F.col("head").alias("b"))
                         .distinct(), "families").withColumnsRenamed({"node": "doc", "component": "family"})
     counts = family.groupBy("family").agg((F.count("*") > block).alias("large"))
-    members = materialize(sets.drop("rare").join(family.join(counts, "family"), "doc"), "family-members")
+    family = family.join(counts, "family").join(copies.withColumnRenamed("set_key", "doc"), "doc", "left") \
+        .withColumn("rows", F.coalesce("rows", F.lit(1).cast("long")))
+    members = materialize(sets.drop("rare").join(family, "doc"), "family-members")
     groups = max(1, -(-sets.count() * 4 // block))
     # Small families share a search.
     small = members.where("not large").withColumns({
         "search": F.pmod(F.xxhash64("family"), F.lit(groups)), "asks": F.lit(False)})
     searches = small.unionByName(_dealt(members.where("large"), percent, block))
-    return materialize(searches.groupBy("large", "search").applyInArrow(_search(percent), "a long, b long"), "links")
+    return materialize(searches.groupBy("large", "search").applyInArrow(
+        _search(percent), "a long, b long, n_links long"), "links")
 
 
 def near_duplicates(df: DataFrame, key: str, text: str = "text", words: int = 5, percent: int = 75,
                     block: int = BLOCK) -> DataFrame:
-    """``key, n_shingles, component_id`` for every row.
+    """``key, n_shingles, component_id, n_links`` for every row.
 
     Two texts are linked when their sets of distinct shingles of ``words`` words
     have a Jaccard similarity of at least ``percent`` / 100.  ``component_id`` is
-    the smallest ``key`` (long) that a row reaches over links, itself included.
+    the smallest ``key`` (long) that a row reaches over links, itself included;
+    ``n_links`` counts the other rows that it is linked with directly.
     A text with fewer words has one shingle of them all; an empty or null one has
     none and is linked with nothing.
     """
@@ -302,12 +322,18 @@ def near_duplicates(df: DataFrame, key: str, text: str = "text", words: int = 5,
         .groupBy("shard").applyInArrow(_shared(shards), f"bucket long, {parts}, uses binary")
         .groupBy("bucket").applyInArrow(_candidates(percent), "doc long, size long, shingles binary, "
                                         "short long, rare array<long>"), "shingle-sets")
-    links = _link_families(sets, percent, block)
-    parts = known.where("set_key is not null").join(
-        components(links).withColumnRenamed("node", "set_key"), "set_key", "left") \
-        .withColumn("part", F.coalesce("component", "set_key"))
+    copies = known.where("set_key is not null").groupBy("set_key").agg(F.count("*").alias("rows")).where("rows > 1")
+    links = _link_families(sets, copies, percent, block)
+    linked = links.where("a = b").groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("others")) \
+        .join(components(links.select("a", "b")).withColumnRenamed("node", "set_key"), "set_key") \
+        .join(copies, "set_key", "outer")
+    parts = known.where("set_key is not null").join(linked, "set_key", "left") \
+        .withColumn("part", F.coalesce("component", "set_key")) \
+        .withColumn("n_links", F.coalesce("others", F.lit(0)) + F.coalesce("rows", F.lit(1)) - 1).drop("rows")
     # Only parts of several rows need to look their smallest key up.
     several = parts.groupBy("part").agg(F.min("id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
-    found = parts.join(several, "part", "left").select("id", "n_shingles", F.coalesce("least", "id").alias("component_id"))
-    empty = known.where("set_key is null").select("id", "n_shingles", F.col("id").alias("component_id"))
+    found = parts.join(several, "part", "left").select(
+        "id", "n_shingles", F.coalesce("least", "id").alias("component_id"), "n_links")
+    empty = known.where("set_key is null").select(
+        "id", "n_shingles", F.col("id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
     return found.unionByName(empty).withColumnRenamed("id", key)

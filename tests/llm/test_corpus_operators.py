@@ -15,12 +15,14 @@ def shingles(text):
 
 def brute_components(rows):
     sets, part = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+    links = dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 low, high = sorted((part[a], part[b]))
                 part = {i: low if p == high else p for i, p in part.items()}
-    return {i: (len(sets[i]), part[i]) for i in sets}
+    return {i: (len(sets[i]), part[i], links[i]) for i in sets}
 
 
 @pytest.mark.parametrize("block", [20, 4096])
@@ -33,7 +35,7 @@ def test_near_duplicates_equal_brute_force(spark, block):
         rows.append((i, " ".join(words)))
     rows += [(1000, None), (1001, ""), (1002, "a b"), (1003, "A  b")]
     found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", block=block)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_components(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found.collect()} == brute_components(rows)
 
 
 def test_searches_of_a_large_family_hold_two_blocks(spark):
