@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm import (byte_bpe, packing, pseudonyms, quality, shingle_join, token_counts, top_k,
-                          warc, word_tokens)
+from chatlens.llm import (byte_bpe, lexical, packing, pseudonyms, quality, resampling, sentence_pieces,
+                          shingle_join, token_counts, top_k, warc, word_tokens)
 from chatlens.llm.frames import landed, tokenizer_file
 from chatlens.session import new_work_dir
 
@@ -84,3 +84,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = top_k.whole_vectors(landed(spark, folder, "embeddings").select("vec_id", "embedding"), 64, "embedding")
     found = top_k.search(vectors.where("vec_id % 20 = 0"), vectors, "vec_id", "embedding", 20)
     return found.withColumnRenamed("candidate_id", "vec_id").select("query_id", "rank", "vec_id", "score")
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into sentence pieces, decode them, and give digests of both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(landed(spark, folder, "documents").select("doc_id", "text"), model)
+    return sentence_pieces.decode(encoded.drop("text"), model).select(
+        "doc_id", "n_tokens", F.sha2(F.array_join("piece_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical.search(landed(spark, folder, "documents"), landed(spark, folder, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return resampling.resample(landed(spark, folder, "documents"), landed(spark, folder, "benchmark"))
