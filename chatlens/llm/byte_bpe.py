@@ -28,6 +28,13 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SAFE_CUT = re.compile(r"\S(?=[ \t\n\r])")
 LONG_TEXT = 65_536
 
+# The split pattern takes a run of white space in one match, but for its last character
+# where another kind of character follows.  The regular expression engine fails on very
+# long runs, so these are cut out and encoded as the one piece that they are.
+WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+LONG_RUN = re.compile(f"(?<![{WHITE}])[{WHITE}]{{4096,}}")
+ONE_PIECE = r"[\s\S]+"
+
 
 @lru_cache(maxsize=4)
 def load_encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
@@ -50,9 +57,15 @@ def safe_parts(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str | None) -> array:
-    ids = array("I")
-    for part in safe_parts(text or ""):
+def encode_text(encoding: tiktoken.Encoding, one_piece: tiktoken.Encoding, text: str | None) -> array:
+    text, start, ids = text or "", 0, array("I")
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        for part in safe_parts(text[start:run.start()]):
+            ids.extend(encoding.encode_ordinary(part))
+        ids.extend(one_piece.encode_ordinary(text[run.start():end]))
+        start = end
+    for part in safe_parts(text[start:]):
         ids.extend(encoding.encode_ordinary(part))
     return ids
 
@@ -66,9 +79,9 @@ def encode(df: DataFrame, rank_file: str, text: str = "text",
     """
     @F.arrow_udf("token_ids binary, n_tokens long")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = load_encoding(rank_file, pattern)
+        encoding, one_piece = load_encoding(rank_file, pattern), load_encoding(rank_file, ONE_PIECE)
         for texts in batches:
-            ids = [encode_text(encoding, value.as_py()) for value in texts]
+            ids = [encode_text(encoding, one_piece, value.as_py()) for value in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([i.tobytes() for i in ids], pa.binary()),
                  pa.array([len(i) for i in ids], pa.int64())], ["token_ids", "n_tokens"])
