@@ -21,7 +21,8 @@ from chatlens.llm.frames import materialize
 BINS = 1024
 QUERY_GROUP = 8192  # queries broadcast at a time
 SCORES_AT_ONCE = 1 << 21
-LARGEST = 1 << 24  # whole numbers up to this are exact in single precision
+SINGLE, DOUBLE = 1 << 24, 1 << 53  # whole numbers up to these are exact in single and double precision
+FARTHEST = 1 << 61  # larger scores count as this
 
 
 def whole_vectors(df: DataFrame, scale: int, vector: str) -> DataFrame:
@@ -30,7 +31,7 @@ def whole_vectors(df: DataFrame, scale: int, vector: str) -> DataFrame:
     values = F.transform(vector, lambda x: x.cast("double"))
     finite = ~F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return df.where(F.col(vector).isNotNull()).where(finite) \
-        .withColumn(vector, F.transform(values, lambda x: F.floor(x * scale).cast("int")))
+        .withColumn(vector, F.transform(values, lambda x: F.floor(x * scale).cast("long")))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -39,7 +40,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     lengths = np.diff(column.offsets.to_numpy())
     if (lengths == width).all():
         return flat.reshape(-1, width)
-    out = np.zeros((len(lengths), width))
+    out = np.zeros((len(lengths), width), dtype=np.int64)
     out[np.arange(width) < lengths[:, None]] = flat
     return out
 
@@ -53,19 +54,23 @@ class _Queries:
     def scores(self, batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Blocks of scores: (queries, candidate ids, scores); a query's own row is lowest."""
         ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), self.vectors.shape[1])
-        exact = np.float32 if (np.abs(vectors).sum(axis=1).max(initial=0)
-                               * np.abs(self.vectors).max(initial=0)) < LARGEST else np.float64
+        reach = np.abs(vectors).sum(axis=1, dtype=float).max(initial=0) * np.abs(self.vectors).max(initial=0)
+        exact = np.float32 if reach < SINGLE else np.float64 if reach < DOUBLE / 2 else np.int64
+        lowest = np.iinfo(np.int64).min if exact == np.int64 else -np.inf
         vectors = np.ascontiguousarray(vectors.T, dtype=exact)
         step = max(1, SCORES_AT_ONCE // max(len(ids), 1))
         for start in range(0, len(self.ids), step):
             part = slice(start, start + step)
             scores = self.vectors[part].astype(exact) @ vectors
+            if exact == np.int64:  # what does not fit is cut off, not wrapped around
+                near = self.vectors[part].astype(float) @ vectors.astype(float)
+                scores = np.where(np.abs(near) < FARTHEST, scores, np.sign(near).astype(np.int64) * FARTHEST)
             if len(ids):
                 order = np.argsort(self.ids[part])
                 own = np.searchsorted(self.ids[part][order], ids)
                 own[own == len(order)] = 0
                 same = np.flatnonzero(self.ids[part][order][own] == ids)
-                scores[order[own[same]], same] = -np.inf
+                scores[order[own[same]], same] = lowest
             yield part, ids, scores
 
 
@@ -113,7 +118,8 @@ def search(queries: DataFrame, candidates: DataFrame, key: str, vector: str, k:
     Both tables hold a unique long ``key`` and an array of whole numbers, as
     ``whole_vectors`` makes them; a missing component counts as 0.  A candidate
     with the query's own key is left out.  Ties go to the smaller key; with fewer
-    than ``k`` candidates all are returned.  Returns ``query_id, rank, candidate_id,
+    than ``k`` candidates all are returned.  Scores are exact up to 2^61, and larger ones count as
+    that.  Returns ``query_id, rank, candidate_id,
     score``.
     """
     spark = queries.sparkSession
@@ -133,8 +139,9 @@ def search(queries: DataFrame, candidates: DataFrame, key: str, vector: str, k:
         rows = rows.sort_by("id").combine_chunks()
         vectors = rows.column("v").chunk(0)
         width = max(bounds[0], int(np.diff(vectors.offsets.to_numpy()).max()))
-        matrix = _matrix(vectors, width).astype(np.float64)
-        reach = (np.abs(matrix).max(axis=1, initial=0) * bounds[1]).astype(np.int64)
+        matrix = _matrix(vectors, width).astype(np.int64)
+        reach = np.abs(matrix).max(axis=1, initial=0) * bounds[1] * (1 + 1e-9)  # rounded up
+        reach = np.minimum(np.ceil(reach), FARTHEST).astype(np.int64)
         at = _Queries(rows.column("id").to_numpy(), matrix, -reach, reach)
         while (at.low < at.high).any():
             _narrow(at, candidates.mapInArrow(_histograms(at, k), "query long, bin long, rows long"), k)

@@ -77,6 +77,17 @@ def test_search_returns_all_of_few(spark):
     assert top_k.search(vectors.where("id > 5"), vectors, "id", "v", 20).count() == 0
 
 
+def test_search_with_large_values_is_exact(spark):
+    rows = [(0, [5e4, 3.0]), (1, [5e7, -1.0]), (2, [5e7, 1.0]), (3, [-5e7, 1.0]), (4, [1.0, 2e12])]
+    vectors = top_k.whole_vectors(spark.createDataFrame(rows, "id long, v array<double>"), 64, "v")
+    whole = {i: [int(64 * x) for x in v] for i, v in rows}
+    best = sorted((-sum(a * b for a, b in zip(whole[0], v)), i) for i, v in whole.items() if i)[:3]
+    found = top_k.search(vectors.where("id = 0"), vectors, "id", "v", 3).orderBy("rank").collect()
+    assert [(-r.score, r.candidate_id) for r in found] == best
+    far = top_k.search(vectors.where("id = 1"), vectors, "id", "v", 4).orderBy("rank").collect()
+    assert [(r.candidate_id, r.score) for r in far][::3] == [(2, 1 << 61), (3, -1 << 61)]
+
+
 @pytest.mark.parametrize("count", [0, 3, 3000])
 def test_packing_places_every_token_once(spark, count):
     rng = np.random.default_rng(count)
