@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-PLAN_MODULES = ("chat_reports", "dictionary_jobs", "enriched_reports", "history_jobs",
+PLAN_MODULES = ("chat_reports", "community_jobs", "dictionary_jobs", "enriched_reports", "history_jobs",
                 "ingest_jobs", "scoring_jobs", "stream_jobs")
 
 

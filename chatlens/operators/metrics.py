@@ -230,3 +230,18 @@ def arrival_lag(df: DataFrame, late_after_seconds: int = 900, by: Sequence[str]
                    F.count(sent).alias("timed"),
                    F.count(F.when(F.col("_lag") > late_after_seconds, True)).alias("late"),
                    F.max("_lag").alias("max_lag_seconds")))
+
+
+def late_corrections(df: DataFrame, bucket: str = DEFAULT_BUCKET, delay: str = DEFAULT_SPAN) -> DataFrame:
+    """Buckets whose live figures missed records, with both figures.
+
+    The live ones count what had arrived (``record_time``) by ``delay`` after the end of
+    the bucket, the others all rows; one pass over the rows gives both.
+    """
+    closed = F.unix_micros("bucket_start") + F.lit(interval_micros(bucket) + interval_micros(delay))
+    in_time = F.unix_micros("record_time") <= closed
+    both = (with_bucket(df, bucket).groupBy("bucket_start")
+            .agg(F.count_if(in_time).alias("live_messages"), F.count("*").alias("messages"),
+                 F.avg(F.when(in_time, F.col("sentiment"))).alias("live_sentiment"),
+                 F.avg("sentiment").alias("avg_sentiment")))
+    return both.where(F.col("live_messages") < F.col("messages"))

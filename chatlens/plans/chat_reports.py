@@ -10,6 +10,7 @@ from chatlens.functions.text import is_blank
 from chatlens.operators import dictionary as D
 from chatlens.operators import emote_filter as EF
 from chatlens.operators import messages as M
+from chatlens.operators import stale_filter
 from chatlens.operators.scoring import default_blank as blank_defaults
 from chatlens.session import new_work_dir
 from chatlens.sinks import write_version
@@ -109,6 +110,12 @@ def filter_by_built_dictionary(spark: SparkSession, tables_dir: str) -> DataFram
                                   channel_rule="lower", columns=("record_id", "channel", "value"))
 
 
+def stale_filter_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that the filter would now drop or restore, as their channel's dictionary
+    has changed since they arrived."""
+    return stale_filter.stale_decisions(records(spark, tables_dir), read_table(spark, tables_dir, "dictionary_files"))
+
+
 # Reference SQL (DuckDB dialect) over views named after the landed tables.
 
 CHAT_DOCS_SQL = """
@@ -250,3 +257,24 @@ WHERE NOT list_has_any(t.tokens, g.names) AND NOT coalesce(list_has_any(t.tokens
 
 
 FILTER_BY_BUILT_DICTIONARY_SQL = _filter_by_built_sql()
+
+
+# Every message against every version of its channel.
+STALE_FILTER_DECISIONS_SQL = f"""
+WITH f AS (
+  SELECT channel, version, file_id, written_at,
+         list_transform(list_filter(CAST(body AS JSON[]), lambda x: json_type(x) = 'VARCHAR'),
+                        lambda x: json_extract_string(x, '$')) AS names
+  FROM dictionary_files
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
+t AS (SELECT record_id, record_time, channel, tokens FROM ({CHAT_TOKENS_SQL}) WHERE channel IS NOT NULL),
+j AS (SELECT record_id, any_value(t.channel) AS channel, any_value(tokens) AS tokens,
+             arg_max(version, (version, file_id)) FILTER (WHERE written_at <= record_time) AS version_then,
+             arg_max(names, (version, file_id)) FILTER (WHERE written_at <= record_time) AS names_then,
+             arg_max(version, (version, file_id)) AS version_now, arg_max(names, (version, file_id)) AS names_now
+      FROM t JOIN f ON t.channel = f.channel GROUP BY record_id),
+d AS (SELECT *, coalesce(list_has_any(tokens, names_then), false) AS dropped_then,
+             coalesce(list_has_any(tokens, names_now), false) AS dropped_now FROM j)
+SELECT record_id, channel, version_then, version_now, CASE WHEN dropped_now THEN 'drop' ELSE 'restore' END AS change
+FROM d WHERE dropped_then <> dropped_now
+"""

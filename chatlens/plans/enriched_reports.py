@@ -246,3 +246,18 @@ SELECT channel, count(*) AS records, count(timestamp) AS timed,
        count(*) FILTER (WHERE epoch(record_time) - epoch(timestamp) > 900) AS late,
        max(epoch(record_time) - epoch(timestamp)) AS max_lag_seconds
 FROM e GROUP BY channel""")
+
+
+def late_data_corrections(spark: SparkSession, tables_dir: str, bucket: str = metrics.DEFAULT_BUCKET,
+                          delay: str = metrics.DEFAULT_SPAN) -> DataFrame:
+    """Buckets whose live dashboard figures missed records that came more than ``delay``
+    late, with the live and the corrected figures."""
+    return metrics.late_corrections(enriched(spark, tables_dir, ("record_time", *SERIES)), bucket, delay)
+
+
+LATE_DATA_CORRECTIONS_SQL = _over_enriched(f"""
+, b AS (SELECT {_BUCKET_30S} AS bucket_start, sentiment, record_time FROM e WHERE timestamp IS NOT NULL),
+l AS (SELECT *, epoch_us(record_time) - epoch_us(bucket_start) > 930000000 AS late FROM b)
+SELECT bucket_start, count(*) FILTER (WHERE NOT late) AS live_messages, count(*) AS messages,
+       avg(sentiment) FILTER (WHERE NOT late) AS live_sentiment, avg(sentiment) AS avg_sentiment
+FROM l GROUP BY bucket_start HAVING bool_or(late)""")
