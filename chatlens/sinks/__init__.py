@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.session import list_dir, move, path_exists
 
@@ -43,6 +43,18 @@ def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=()
     return True
 
 
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    return [int(m[1]) for name in list_dir(spark, target) if (m := re.fullmatch(r"version=(\d+)", name))]
+
+
+def newest_version(spark: SparkSession, target: str) -> str:
+    """Folder of the newest complete version of the table at ``target``."""
+    for version in sorted(_versions(spark, target), reverse=True):
+        if path_exists(spark, f"{target}/version={version}/_SUCCESS"):
+            return f"{target}/version={version}"
+    raise FileNotFoundError(f"no complete version under {target}")
+
+
 def write_version(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` as the next version of the table at ``target`` and read it back.
 
@@ -50,7 +62,6 @@ def write_version(df: DataFrame, target: str) -> DataFrame:
     version keep theirs.
     """
     spark = df.sparkSession
-    found = [int(m[1]) for name in list_dir(spark, target) if (m := re.fullmatch(r"version=(\d+)", name))]
-    folder = f"{target}/version={max(found, default=0) + 1}"
+    folder = f"{target}/version={max(_versions(spark, target), default=0) + 1}"
     write_once(df, folder)
     return spark.read.schema(df.schema).parquet(folder)
