@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chatlens import EMOTIONS
 from chatlens.models.lexicon import reply_for
-from chatlens.operators.scoring import shipped_by_value
+from chatlens.session import shipped_by_value
 from chatlens.sinks import newest_version, write_version
 
 BUCKETS = 1 << 16

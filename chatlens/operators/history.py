@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.time import format_iso_utc_millis, utc_date
 from chatlens.sources.enriched import ENRICHED_FIELDS, enriched_columns_from
-from chatlens.functions.json import parse_object
+from chatlens.functions.json import compute_once, parse_object
 from chatlens.sources.records import distinct_records
 
 
@@ -22,6 +22,20 @@ def encode_enriched(enriched: DataFrame) -> DataFrame:
     return enriched.select("message_id", F.to_json(F.struct(*fields)).alias("value"))
 
 
+def search_document() -> Column:
+    """The typed enriched columns as a search index takes them: JSON without NULL fields,
+    the time as Unix milliseconds."""
+    return F.to_json(F.struct(*[F.unix_millis(c).alias(c) if c == "timestamp" else F.col(c) for c in ENRICHED_FIELDS]))
+
+
+def message_documents(enriched_records: DataFrame) -> DataFrame:
+    """doc_id, document for each distinct value of the enriched topic; the id is its hash."""
+    values = enriched_records.select(F.sha2("value", 256).alias("doc_id"), F.col("value").cast("string")).distinct()
+    docs = compute_once(values, "_doc", parse_object(F.col("value")))
+    return docs.select("doc_id", *enriched_columns_from(F.col("_doc"))).select(
+        "doc_id", search_document().alias("document"))
+
+
 def replayed_values(enriched_records: DataFrame) -> DataFrame:
     """keep_id, copies, record_ids, first_record_time for every value delivered
     under two or more record ids.  Values compare byte for byte."""

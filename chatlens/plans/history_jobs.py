@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from chatlens.operators import history as H
 from chatlens.functions.time import utc_date
 from chatlens.operators.metrics import DEFAULT_BUCKET, rollup
-from chatlens.session import new_work_dir, path_exists, write_marker
+from chatlens.session import new_work_dir
 from chatlens.sinks import write_once, write_version
 from chatlens.sinks.history import next_batch, read_history, write_history
 from chatlens.sinks.rollup import MEASURES, add_batches, compact, read_rollup
-from chatlens.sources.enriched import ENRICHED_FIELDS, read_enriched
+from chatlens.sources.enriched import read_enriched
 from chatlens.sources.tables import read_table
 from chatlens.streaming.live_metrics import merge_batch
+from chatlens.streaming.search_index import write_mapping
 
 
 def _landed(spark, tables_dir):
@@ -95,28 +96,18 @@ def rollup_compaction(spark: SparkSession, tables_dir: str, bucket: str = DEFAUL
         "rows_saved", F.col("batch_rows") - 1).drop("batch_rows")
 
 
-SEARCH_MAPPING = """{"mappings": {"properties": {
-  "timestamp": {"type": "date", "format": "epoch_millis"},
-  "sentiment": {"type": "double"}, "emotion": {"type": "keyword"},
-  "channel": {"type": "keyword"}, "chatter_name": {"type": "keyword"}, "content": {"type": "text"},
-  "is_subscriber": {"type": "boolean"}, "is_mod": {"type": "boolean"},
-  "is_vip": {"type": "boolean"}, "is_broadcaster": {"type": "boolean"}}}}"""
-
-
 def export_search_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Export enriched chat for a search index: ``bulk`` holds the lines of its bulk
     interface, ``mapping.json`` the field types.  Documents have fixed ids, so
     loading an export again replaces them."""
     target = target or new_work_dir(spark, "search-export")
-    fields = [F.unix_millis(c).alias(c) if c == "timestamp" else F.col(c) for c in ENRICHED_FIELDS]
     documents = H.dedupe_replays(_landed(spark, tables_dir)).select(
-        F.col("message_id").cast("string").alias("doc_id"), F.to_json(F.struct(*fields)).alias("document"))
+        F.col("message_id").cast("string").alias("doc_id"), H.search_document().alias("document"))
     write_once(documents, f"{target}/documents")
     documents = spark.read.schema(documents.schema).parquet(f"{target}/documents")
     action = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))
     write_once(documents.select(F.concat(action, F.lit("\n"), "document")), f"{target}/bulk", fmt="text")
-    if not path_exists(spark, f"{target}/mapping.json"):
-        write_marker(spark, f"{target}/mapping.json", SEARCH_MAPPING)
+    write_mapping(spark, target)
     return documents
 
 

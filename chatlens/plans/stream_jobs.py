@@ -16,7 +16,8 @@ from chatlens.operators.messages import parse_messages
 from chatlens.operators.scoring import classify as classify_messages
 from chatlens.plans.chat_reports import emote_filter, flat_dictionary_from_files
 from chatlens.operators import dictionary as D
-from chatlens.session import new_work_dir
+from chatlens.plans.scoring_jobs import build_score_cache
+from chatlens.session import new_work_dir, path_exists
 from chatlens.sinks import dictionary_store as store
 from chatlens.sources.tables import read_table, stream_table
 from chatlens.streaming.emote_filter import start_emote_filter, start_filter_with_reload
@@ -24,6 +25,8 @@ from chatlens.operators.emote_filter import kept_messages
 from chatlens.streaming.enrich import enrich_messages, read_enriched_history, start_enrich_stream
 from chatlens.streaming.feed import start_chat_feed
 from chatlens.streaming.live_metrics import live_metrics, start_live_metrics
+from chatlens.streaming.score_once import seed_scores, start_scoring_once
+from chatlens.streaming.search_index import read_index, start_search_index
 
 DRAIN = {"availableNow": True}
 
@@ -91,6 +94,33 @@ def classify(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     return replied.where(F.col("reply").isNotNull()).select("message_id", "content", "reply")
 
 
+def score_each_text_once_stream(spark: SparkSession, tables_dir: str, backend=None,
+                                work: str | None = None) -> DataFrame:
+    """Score the emote-free chat stream with one model answer per text, starting from the
+    answers already landed.
+
+    With ``work``, later runs go on with the stream and the scores saved there.
+    """
+    work = work or new_work_dir(spark, "score-once")
+    store = f"{work}/scores"
+    if not path_exists(spark, store):
+        seed_scores(build_score_cache(spark, tables_dir, f"{work}/landed"), store)
+    query = start_scoring_once(spark, stream_table(spark, tables_dir, "chat_records"),
+                               flat_dictionary_from_files(spark, tables_dir), backend or LexiconBackend(),
+                               store, f"{work}/sink", f"{work}/checkpoint", DRAIN)
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/sink").drop("batch_id")
+
+
+def search_index_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Deliver the enriched stream to a search index and return what the index then holds."""
+    work = work or new_work_dir(spark, "search-index")
+    query = start_search_index(spark, stream_table(spark, tables_dir, "enriched_records"), f"{work}/index",
+                               f"{work}/checkpoint", DRAIN)
+    query.awaitTermination()
+    return read_index(spark, f"{work}/index")
+
+
 def chat_feed_stream(spark: SparkSession, tables_dir: str, tz: str = "UTC",
                      work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "feed")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,26 @@ def build_session(master: str | None = None, app_name: str = "chatlens",
     return builder.getOrCreate()
 
 
+@contextmanager
+def shipped_by_value() -> Iterator[None]:
+    """Send this package's functions and classes to Python workers by value, so
+    executors need no installed copy of it (user backends from other modules
+    must still be importable there).
+
+    Holds for what is applied to a DataFrame inside the block, and for nothing after it.
+    """
+    import chatlens
+    from pyspark import cloudpickle
+
+    already = chatlens.__name__ in cloudpickle.list_registry_pickle_by_value()
+    cloudpickle.register_pickle_by_value(chatlens)
+    try:
+        yield
+    finally:
+        if not already:
+            cloudpickle.unregister_pickle_by_value(chatlens)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

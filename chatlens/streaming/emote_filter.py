@@ -11,6 +11,7 @@ from chatlens.session import read_marker, write_marker
 from chatlens.sinks import dictionary_store as store
 from chatlens.sinks.topic import write_topic
 from chatlens.sources.records import distinct_records
+from chatlens.sources.seen_offsets import stream_records
 from chatlens.streaming import apply_trigger
 
 
@@ -29,7 +30,7 @@ def start_emote_filter(records: DataFrame, dictionary: Dictionary, sink: str,
         kept = drop_emote_messages(batch, dictionary, set_lookup_limit=set_lookup_limit)
         write_topic(kept, sink, batch_id, fmt, options)
 
-    writer = (distinct_records(records.select("record_id", "record_time", "value")).writeStream
+    writer = (stream_records(records, "record_id", "record_time", "value").writeStream
               .foreachBatch(run_batch).option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 

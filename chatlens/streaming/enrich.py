@@ -18,7 +18,7 @@ from chatlens.operators.scoring import classify_scores
 from chatlens.sinks import write_once
 from chatlens.sinks.history import write_history
 from chatlens.sinks.topic import write_topic
-from chatlens.sources.records import distinct_records
+from chatlens.sources.seen_offsets import stream_records
 from chatlens.streaming import apply_trigger
 
 ENRICHED_STREAM_COLUMNS = ("message_id", "channel", "content", "chatter_name", "is_subscriber",
@@ -71,7 +71,7 @@ def start_enrich_stream(spark: SparkSession, records: DataFrame, dictionary: Dic
         finally:
             kept.unpersist()
 
-    writer = (distinct_records(records.select("record_id", "record_time", "value")).writeStream.foreachBatch(run_batch)
+    writer = (stream_records(records, "record_id", "record_time", "value").writeStream.foreachBatch(run_batch)
                   .option("checkpointLocation", f"{work}/checkpoint"))
     return apply_trigger(writer, trigger).start()
 
