@@ -79,6 +79,24 @@ def number_field(doc: Column, key: str) -> Column:
                   F.try_variant_get(doc, path_of(key), "double"))
 
 
+# An array or object inside of another.
+NESTED = r"[\[{][^\[{]*[\[{]"
+JSON_PARTS = r"""\\.|["\[\]{}]|[^\\"\[\]{}]+"""
+
+
+def without_nested(text: Column) -> Column:
+    """The text of a JSON object without the arrays and objects in it."""
+    def step(seen: Column, part: Column) -> Column:
+        opens, closes = part.isin("{", "["), part.isin("}", "]")
+        depth = seen.depth + F.when(seen.quoted, 0).when(opens, 1).when(closes, -1).otherwise(0)
+        return F.struct(depth.alias("depth"), ((part == '"') != seen.quoted).alias("quoted"),
+                        F.concat(seen.text, F.when(F.greatest(depth, seen.depth) <= 1, part).otherwise("")).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("quoted"), F.lit("").alias("text"))
+    parts = F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0))
+    return F.when(text.rlike(NESTED), F.aggregate(parts, start, step, lambda seen: seen.text)).otherwise(text)
+
+
 def number_text(doc: Column, text: Column, key: str) -> Column:
     """A top-level JSON number exactly as ``text``, the source of ``doc``, writes it.
 
@@ -86,7 +104,7 @@ def number_text(doc: Column, text: Column, key: str) -> Column:
     from the text, where they stand for the parsed value.
     """
     value = F.try_variant_get(doc, path_of(key), "double")
-    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    written = F.regexp_extract_all(without_nested(text), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     same = F.filter(written, lambda number: number.try_cast("double") == value)
     return F.coalesce(F.get(same, F.size(same) - 1), F.to_json(F.variant_get(doc, path_of(key), "variant")))
 

@@ -34,6 +34,13 @@ def build_session(master: str | None = None, app_name: str = "chatlens",
     return builder.getOrCreate()
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, also in a session that was made elsewhere; without
+    the setting every such object would count as malformed."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 @contextmanager
 def shipped_by_value() -> Iterator[None]:
     """Send this package's functions and classes to Python workers by value, so

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatlens.session import allow_repeated_keys
+
 
 def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per key.
@@ -49,6 +51,7 @@ def read_records(spark: SparkSession, source: str, fmt: str = "parquet",
     connector package must be on the classpath); file formats read landed
     records with the columns record_id, record_time, value.
     """
+    allow_repeated_keys(spark)
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
         raw = reader.format("kafka").options(**(options or {})).option("subscribe", source).load()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.session import path_is_dir
+from chatlens.session import allow_repeated_keys, path_is_dir
 
 RAW_TABLES = ("chat_records", "chat_events", "ingest_requests", "channel_lookups",
               "emote_payloads", "dictionary_files", "model_replies", "enriched_records")
@@ -34,6 +34,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one landed table (Parquet file or folder of files)."""
+    allow_repeated_keys(spark)
     df = spark.read.parquet(table_path(root, name))
     return spread(df) if name in TEXT_TABLES else df
 
@@ -52,6 +53,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream of newly arriving files."""
+    allow_repeated_keys(spark)
     path = table_path(root, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:

@@ -76,6 +76,29 @@ def test_numbers_keep_their_text(spark, number):
     assert with_answer_fields(rows).first().sentiment_text == number
 
 
+@pytest.mark.parametrize("text, number", [
+    ('{"sentiment": 0.5, "content": 1.0, "detail": {"sentiment": 0.50, "content": 1.00}}', "0.5"),
+    ('{"d": [{"sentiment": 0.50}, "["], "e": "[", "sentiment": 0.5}', "0.5"),
+    ('{"note": "\\"sentiment\\": 0.50", "sentiment": 0.5}', "0.5"),
+    ('{"sentiment": 0.5, "sentiment": 0.50}', "0.50")])
+def test_numbers_of_nested_objects_are_left_alone(spark, text, number):
+    rows = spark.createDataFrame([(1, bytearray(text.encode()), text)], "record_id long, value binary, answer string")
+    assert with_answer_fields(rows).first().sentiment_text == number
+    if "content" in text:
+        assert extract_content(rows).first().content == "1.0"
+
+
+def test_repeated_keys_in_a_session_made_elsewhere(spark, tmp_path):
+    from chatlens.plans.chat_reports import parse_messages
+
+    value = bytearray(b'{"channel": "a", "channel": "b", "content": "x"}')
+    spark.createDataFrame([(1, dt.datetime(2026, 3, 2), value)], "record_id long, record_time timestamp, value binary") \
+        .write.parquet(str(tmp_path / "chat_records.parquet"))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    row = parse_messages(spark, str(tmp_path)).first()
+    assert (row.channel, row.malformed) == ("b", False)
+
+
 def test_iso_times_of_every_length(spark):
     texts = ["2026-03-02T10:00Z", "2026-03-02T10:00:00.1234567Z", "2026-03-02T10:00:00+00:00", "2026-03-02T10:00:00"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
