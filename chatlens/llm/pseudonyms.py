@@ -25,7 +25,9 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}")
-SECRET = re.compile(r"[0-9A-Za-z_-]{32,}")
+# Keys of 20 characters and more; in shorter ones than 32, marks would take in plain text.
+SECRET = re.compile(r"[0-9A-Za-z_-]{32,}|(?<![\w-])[0-9A-Za-z]{20,31}(?![\w-])")
+ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)")
 PIECE = 128  # characters of a long key that are numbered at a time
 # Marks may stand between the groups of a phone number, as in noisy text.
 ABROAD = re.compile(r"(?:(?<![\w+])\+|(?<![\w+.,-])00(?=[1-9]\d{0,2}[ ./(-]))\(?[1-9]\d*(?:[^\w\n]{1,8}\d+){0,14}")
@@ -157,7 +159,8 @@ def _phones_abroad(text: str) -> Iterator[tuple[int, int]]:
 
 def _secrets(text: str) -> Iterator[tuple[int, int]]:
     for match in SECRET.finditer(text):
-        if re.search("[0-9]", match[0]) and re.search("[A-Za-z]", match[0]):
+        digits, enough = len(re.findall("[0-9]", match[0])), 1 if len(match[0]) >= 32 or match[0].isupper() else 2
+        if digits >= enough and re.search("[A-Za-z]", match[0]):
             yield match.span()
 
 
@@ -213,6 +216,20 @@ def _secret(permute: Permutation, text: str) -> str:
             return text
 
 
+def _rest_97(text: str) -> int:
+    """What the check digits of a bank account are made from; letters count from 10."""
+    return int("".join(str(int(c, 36)) for c in text)) % 97
+
+
+def _account(permute: Permutation, text: str) -> str | None:
+    """An international account number: country and check digits stay what they are."""
+    plain = text.replace(" ", "")
+    if _rest_97(plain[4:] + plain[:4]) != 1:
+        return None
+    own = _letters(permute, plain[4:])
+    return _refill(text, f"{plain[:2]}{98 - _rest_97(f'{own}{plain[:2]}00'):02d}{own}", str.isalnum)
+
+
 def _date(permute: Permutation, text: str) -> str | None:
     form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
     try:
@@ -249,7 +266,7 @@ def _phone(permute: Permutation, text: str) -> str:
     return _digits(permute, text, keep)
 
 
-RULES = {"email": _email, "secret": _secret, "phone": _phone, "ip": _address, "date": _date,
+RULES = {"email": _email, "account": _account, "secret": _secret, "phone": _phone, "ip": _address, "date": _date,
          "ssn": _digits, "number": _number}
 
 
@@ -258,7 +275,7 @@ def _matches(pattern: re.Pattern) -> Callable[[str], Iterator[tuple[int, int]]]:
 
 
 # Each kind is looked for in what the ones before it left.
-FINDERS = [("email", _matches(EMAIL)), ("secret", _secrets), ("ip", _matches(ADDRESS)),
+FINDERS = [("email", _matches(EMAIL)), ("account", _matches(ACCOUNT)), ("secret", _secrets), ("ip", _matches(ADDRESS)),
            ("date", _matches(DATE)), ("ssn", _matches(SSN)), ("number", lambda text: _cards(text, True)),
            ("phone", _phones_abroad), ("phone", _matches(NATIONAL)),
            ("number", lambda text: _cards(text, False))]
@@ -299,11 +316,12 @@ def pseudonymize(df: DataFrame, key: bytes, text: str = "text") -> DataFrame:
 
     Covers e-mail addresses, phone numbers (international ones, and national ones as
     written in English, French, German and Spanish), IPv4 addresses, calendar dates, social
-    security and card numbers, and long mixed keys or tokens.  Values that fail
+    security, card and international account numbers, and mixed keys or tokens of 20
+    characters and more.  Values that fail
     their format's check stay, such as a 13th month or a wrong check digit.  A null
     text stays null with 0 replaced.  ``key`` is a secret: whoever has it can undo the pseudonyms.
     """
-    @F.arrow_udf("text string, n_replaced long")
+    @F.arrow_udf(f"`{text}` string, n_replaced long")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = Pseudonyms(key)
         for texts in batches:
@@ -311,8 +329,8 @@ def pseudonymize(df: DataFrame, key: bytes, text: str = "text") -> DataFrame:
                     for t in texts.to_pylist()]
             yield pa.StructArray.from_arrays([pa.array([t for t, _ in done], pa.string()),
                                               pa.array([n for _, n in done], pa.int64())],
-                                             ["text", "n_replaced"])
+                                             [text, "n_replaced"])
 
     order = [c for c in df.columns if c.lower() != "n_replaced"]
-    found = with_results(df.withColumnRenamed(text, "text"), run(F.col("text")), ["text", "n_replaced"])
-    return found.withColumnRenamed("text", text).select(*[F.col(f"`{c}`") for c in order], "n_replaced")
+    found = with_results(df, run(F.col(text)), [text, "n_replaced"])
+    return found.select(*[F.col(f"`{c}`") for c in order], "n_replaced")
