@@ -53,6 +53,17 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert len(totals) == len(ids) and (totals.length == totals.doc_tokens).all()
 
 
+def test_clean_texts_stay_where_ids_repeat(spark):
+    rng = random.Random(6)
+    one, other = good(rng), good(rng)
+    rows = [(2, other), (5, one), (5, other), (5, one), (None, other), (7, None), (7, ""), (8, "")]
+    docs = spark.createDataFrame([(i, t, None, 0, None, None) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(2, other), (5, one), (None, other), (7, None), (7, ""), (8, "")], key=str)
+
+
 def test_pipeline_of_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, land(spark, tmp_path, [], [])).count() == 0
 
