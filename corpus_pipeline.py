@@ -26,14 +26,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of rows that repeat both id and text, one stays.  Rows without an id all stay.
     """
-    groups = shingle_join.near_duplicates(docs.select("doc_id", "text"), "doc_id")
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+        groups = shingle_join.near_duplicates(docs.select("doc_id", "text"), "doc_id")
+        copies = groups.where("component_id <> doc_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Where an id has several texts, one may be a copy and another not: rows get keys of their own.
+    row = F.monotonically_increasing_id().alias("row_key")
+    rows = materialize(docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).select(row, "*"), "corpus-rows")
+    groups = shingle_join.near_duplicates(rows.select("row_key", "text"), "row_key").select("row_key", "component_id")
+    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id") \
+        .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    return rows.join(first, "row_key", "left_semi").select(docs.columns) \
+        .unionByName(docs.where("doc_id is null"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
