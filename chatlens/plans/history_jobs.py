@@ -11,7 +11,7 @@ from chatlens.operators.metrics import DEFAULT_BUCKET, rollup
 from chatlens.session import new_work_dir
 from chatlens.sinks import write_once, write_version
 from chatlens.sinks.history import next_batch, read_history, write_history
-from chatlens.sinks.rollup import MEASURES, add_batches, compact, read_rollup
+from chatlens.sinks.rollup import MEASURES, compact, merge, read_rollup
 from chatlens.sources.enriched import read_enriched
 from chatlens.sources.tables import read_table
 from chatlens.streaming.live_metrics import merge_batch
@@ -83,17 +83,15 @@ def grow_enriched_history(spark: SparkSession, tables_dir: str, target: str | No
 
 def rollup_compaction(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET,
                       target: str | None = None) -> DataFrame:
-    """Merge the enriched topic into a rollup hour by hour of its landing, fold the
-    batches into one row per key, and report how many rows that saved."""
+    """Roll the enriched topic up by the hour of its landing, fold the hours into one row
+    per key, and report how many rows that saved.  Both tables are written."""
     target = target or new_work_dir(spark, "compacted-rollup")
     rows = read_enriched(_landed(spark, tables_dir)).where(F.col("timestamp").isNotNull()).withColumn(
-        "batch_id", F.floor(F.unix_seconds("record_time") / 3600))
-    partials = rollup(rows, bucket, keys=("channel", "is_subscriber", "emotion", "batch_id"))
-    measures = (*MEASURES, "batch_rows")
-    add_batches(partials.withColumn("batch_rows", F.lit(1).cast("long")), target)
-    compact(spark, target, measures=measures)
-    return read_rollup(spark, target, measures=measures).withColumn(
-        "rows_saved", F.col("batch_rows") - 1).drop("batch_rows")
+        "landed_hour", F.floor(F.unix_seconds("record_time") / 3600))
+    hourly = write_version(rollup(rows, bucket, keys=("channel", "is_subscriber", "emotion", "landed_hour")),
+                           f"{target}/hourly")
+    folded = merge(hourly.withColumn("rows_saved", F.lit(1).cast("long")), measures=(*MEASURES, "rows_saved"))
+    return write_version(folded.withColumn("rows_saved", F.col("rows_saved") - 1), f"{target}/compacted")
 
 
 def export_search_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -144,6 +144,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this library wrote, or what is left of it after an earlier
+    move to ``target`` was interrupted; files that are there already stay."""
+    if not path_exists(spark, target):
+        return move(spark, source, target)
+    for name in list_dir(spark, source):
+        if path_is_dir(spark, f"{source}/{name}"):
+            move_files(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not path_exists(spark, f"{target}/{name}"):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _file_system(spark, path)
     jvm = spark.sparkContext._jvm

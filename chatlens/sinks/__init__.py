@@ -13,33 +13,35 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.session import list_dir, move, path_exists
-
-
-class IncompleteOutputError(RuntimeError):
-    """An output folder exists but its earlier write never completed."""
+from chatlens.session import list_dir, move_files, path_exists, read_marker, write_marker
 
 
 def write_once(df: DataFrame, folder: str, fmt: str = "parquet", partition_by=(),
                options: dict | None = None) -> bool:
     """Write ``df`` to ``folder`` unless a complete write is already there.
 
-    Returns True when it wrote.  Each attempt has a folder of its own, which
-    readers skip, and takes its final name when it is complete.  A write that
-    failed part-way therefore never stands in the way of the next one.
+    Returns True when it wrote.  Each attempt has a folder of its own, which readers
+    skip, and takes its final name when it is complete.  A write that failed part-way
+    therefore never stands in the way of the next one.  The marker ``_SUCCESS`` comes
+    last of all.  Where storage moves a folder file by file and that is interrupted, the
+    next call moves the rest of the same attempt, so no row is lost or written twice.
     """
     spark = df.sparkSession
     if path_exists(spark, f"{folder}/_SUCCESS"):
         return False
-    if path_exists(spark, folder):
-        raise IncompleteOutputError(f"{folder} holds an incomplete earlier write")
-    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     parent, _, name = folder.rstrip("/").rpartition("/")
-    attempt = f"{parent}/_attempts/{uuid.uuid4().hex}/{name}"
-    writer.save(attempt)
-    move(spark, attempt, folder)
+    ready = f"{parent}/_attempts/{name}.ready"  # names the attempt that is being moved
+    attempt = read_marker(spark, ready)
+    if attempt is None:
+        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        attempt = f"{parent}/_attempts/{uuid.uuid4().hex}/{name}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(attempt)
+        write_marker(spark, ready, attempt)
+    if path_exists(spark, attempt):
+        move_files(spark, attempt, folder)
+    write_marker(spark, f"{folder}/_SUCCESS")
     return True
 
 

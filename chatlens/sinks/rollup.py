@@ -1,127 +1,63 @@
 """Mergeable metric rollups.
 
-A rollup is a table of keyed partial aggregates (messages, scored count and
-score sum) that add up.  Each batch's partial rollup is written once into its
-own folder ``batches/batch_id=N``: merging the same batch again finds the
-folder complete and changes nothing, and nothing is rewritten in place.
-Reading sums the partials by key (NULL keys group together), so late rows
-update their old bucket.
-
-``compact`` folds every merged batch into a new snapshot
-``compacted/version=K`` whose completion marker lists the batches it holds;
-readers take the newest snapshot plus only the batches after it, so the read
-cost stays bounded however long the stream runs.
+A rollup is a table of partial aggregates (messages, scored count and score sum) that
+add up by key.  Each batch's part is written once into a folder of its own, so merging a
+batch again changes nothing, and late rows update their old bucket.  ``compact`` sums all
+batches up to the newest into one folder, so that reads stay short.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Sequence, Set
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.session import list_dir, move, path_exists, read_marker, write_marker
+from chatlens.session import list_dir, path_exists
 from chatlens.sinks import write_once
 
 KEYS = ("bucket_start", "channel", "is_subscriber", "emotion")
 MEASURES = ("messages", "scored", "sentiment_sum")
-COMPLETE = "_COMPLETE"
 
 
 def add_batch(partial: DataFrame, target: str, batch_id: int) -> bool:
-    """Merge one batch's partial rollup; a batch already merged is skipped."""
+    """Merge one batch's partial rollup; a batch already merged is skipped.
+
+    Batches are numbered from 0 without gaps, as a stream numbers them.
+    """
     return write_once(partial, f"{target}/batches/batch_id={batch_id}")
 
 
-def add_batches(partials: DataFrame, target: str) -> None:
-    """Merge the partial rollups of many batches, told apart by ``batch_id``, in one job.
+def _complete(spark: SparkSession, folder: str, name: str, above: int = -1) -> list[int]:
+    """Numbers of the complete folders ``name=N`` with N over ``above``."""
+    found = sorted(int(m[1]) for entry in list_dir(spark, folder) if (m := re.fullmatch(rf"{name}=(\d+)", entry)))
+    return [n for n in found if n > above and path_exists(spark, f"{folder}/{name}={n}/_SUCCESS")]
 
-    Each batch takes its place on its own when all are written; one that is
-    merged already is skipped.
-    """
-    spark = partials.sparkSession
-    attempt = f"{target}/_attempts/{uuid.uuid4().hex}/batches"
-    partials.repartition("batch_id").write.partitionBy("batch_id").parquet(attempt)
-    for name in list_dir(spark, attempt):
-        if name.startswith("batch_id=") and not path_exists(spark, f"{target}/batches/{name}"):
-            write_marker(spark, f"{attempt}/{name}/_SUCCESS")
-            move(spark, f"{attempt}/{name}", f"{target}/batches/{name}")
-
-
-def merged_batches(spark: SparkSession, target: str, known: Set[int] = frozenset()) -> list[int]:
-    """Ids of all merged batches; those ``known`` to be merged are not looked into."""
-    names = list_dir(spark, f"{target}/batches")
-    ids = {int(m[1]) for name in names if (m := re.fullmatch(r"batch_id=(\d+)", name))}
-    return sorted(i for i in ids if i in known or path_exists(spark, f"{target}/batches/batch_id={i}/_SUCCESS"))
-
-
-def _as_ranges(ids: Sequence[int]) -> str:
-    """Ascending ids as text, each run of them as first-last."""
-    runs: list[list[int]] = []
-    for i in ids:
-        if runs and runs[-1][1] == i - 1:
-            runs[-1][1] = i
-        else:
-            runs.append([i, i])
-    return ",".join(f"{first}-{last}" for first, last in runs)
-
-
-def _from_ranges(text: str) -> set[int]:
-    runs = [run.split("-") for run in text.split(",") if run]
-    return {i for run in runs for i in range(int(run[0]), int(run[-1]) + 1)}
-
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    names = list_dir(spark, f"{target}/compacted")
-    return [int(m[1]) for name in names if (m := re.fullmatch(r"version=(\d+)", name))]
-
-
-def latest_snapshot(spark: SparkSession, target: str) -> tuple[int, set[int]] | None:
-    """(version, batch ids it holds) of the newest complete snapshot, or None."""
-    for version in sorted(_versions(spark, target), reverse=True):
-        held = read_marker(spark, f"{target}/compacted/version={version}/{COMPLETE}")
-        if held is not None:
-            return version, _from_ranges(held)
-    return None
-
-
-def read_rollup(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
-                measures: Sequence[str] = MEASURES, batches: Sequence[int] | None = None) -> DataFrame:
-    """The rollup: one row per key with the measures summed over all batches, or
-    over the snapshot and those of ``batches`` that it lacks."""
-    parts = []
-    snapshot = latest_snapshot(spark, target)
-    covered = set()
-    if snapshot is not None:
-        version, covered = snapshot
-        parts.append(spark.read.parquet(f"{target}/compacted/version={version}/rows")
-                          .select(*keys, *measures))
-    batches = merged_batches(spark, target, covered) if batches is None else batches
-    pending = [b for b in batches if b not in covered]
-    if pending:
-        rows = spark.read.parquet(*[f"{target}/batches/batch_id={b}" for b in pending])
-        parts.append(rows.select(*keys, *measures))
-    if not parts:
-        raise FileNotFoundError(f"no merged batch under {target}")
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
+def merge(partials: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per key with the measures summed."""
+    return partials.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
-def compact(spark: SparkSession, target: str, keys: Sequence[str] = KEYS,
-            measures: Sequence[str] = MEASURES) -> int:
-    """Write the current rollup as a new snapshot version; return its number.
 
-    A batch that lands meanwhile is neither in the snapshot nor in its list, so
-    readers add it once.
-    """
-    snapshot = latest_snapshot(spark, target)
-    batches = merged_batches(spark, target, snapshot[1] if snapshot else frozenset())
-    version = max(_versions(spark, target), default=0) + 1
-    folder = f"{target}/compacted/version={version}"
-    write_once(read_rollup(spark, target, keys, measures, batches), f"{folder}/rows")
-    write_marker(spark, f"{folder}/{COMPLETE}", _as_ranges(batches))
-    return version
+def read_rollup(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
+    """The rollup of all batches, or of those up to number ``upto``."""
+    compacted = _complete(spark, f"{target}/compacted", "upto")[-1:]
+    batches = _complete(spark, f"{target}/batches", "batch_id", *compacted)
+    folders = [f"{target}/compacted/upto={n}" for n in compacted] + \
+        [f"{target}/batches/batch_id={n}" for n in batches if upto is None or n <= upto]
+    if not folders:
+        raise FileNotFoundError(f"no merged batch under {target}")
+    return merge(spark.read.parquet(*folders).select(*KEYS, *MEASURES))
+
+
+def compact(spark: SparkSession, target: str) -> None:
+    """Sum the batches merged so far into one folder; later ones are added when reading."""
+    done = _complete(spark, f"{target}/compacted", "upto")[-1:]
+    last = done[0] if done else -1
+    for batch in _complete(spark, f"{target}/batches", "batch_id", last):
+        if batch != last + 1:  # the batch between is not merged yet
+            break
+        last = batch
+    if last > (done[0] if done else -1):
+        write_once(read_rollup(spark, target, last), f"{target}/compacted/upto={last}")

@@ -42,6 +42,26 @@ def test_failed_write_does_not_block_the_next(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "history")).count() == 4
 
 
+def test_interrupted_move_is_finished_later(spark, tmp_path, monkeypatch):
+    """As on storage that moves a folder file by file."""
+    from chatlens import session, sinks
+
+    folder, rows = str(tmp_path / "table" / "batch_id=0"), spark.range(40).withColumn("day", F.col("id") % 4)
+
+    def part_way(spark, source, target):
+        for name in session.list_dir(spark, source)[:2]:
+            session.move(spark, f"{source}/{name}", f"{target}/{name}")
+        raise OSError("made to fail")
+
+    monkeypatch.setattr(sinks, "move_files", part_way)
+    with pytest.raises(OSError):
+        write_once(rows, folder, partition_by=("day",))
+    assert not session.path_exists(spark, f"{folder}/_SUCCESS") and 0 < spark.read.parquet(folder).count() < 40
+    monkeypatch.undo()
+    assert write_once(rows, folder, partition_by=("day",)) and not write_once(rows, folder, partition_by=("day",))
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "table")).collect()) == list(range(40))
+
+
 def test_markers_are_never_replaced(spark, tmp_path):
     write_marker(spark, str(tmp_path / "m" / "1"), "7")
     with pytest.raises(FileExistsError):
