@@ -57,13 +57,14 @@ def safe_parts(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def encode_text(encoding: tiktoken.Encoding, one_piece: tiktoken.Encoding, text: str | None) -> array:
+def encode_text(rank_file: str, pattern: str, text: str | None) -> array:
+    encoding = load_encoding(rank_file, pattern)
     text, start, ids = text or "", 0, array("I")
     for run in LONG_RUN.finditer(text):
         end = run.end() - (run.end() < len(text))
         for part in safe_parts(text[start:run.start()]):
             ids.extend(encoding.encode_ordinary(part))
-        ids.extend(one_piece.encode_ordinary(text[run.start():end]))
+        ids.extend(load_encoding(rank_file, ONE_PIECE).encode_ordinary(text[run.start():end]))
         start = end
     for part in safe_parts(text[start:]):
         ids.extend(encoding.encode_ordinary(part))
@@ -79,9 +80,8 @@ def encode(df: DataFrame, rank_file: str, text: str = "text",
     """
     @F.arrow_udf("token_ids binary, n_tokens long")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding, one_piece = load_encoding(rank_file, pattern), load_encoding(rank_file, ONE_PIECE)
         for texts in batches:
-            ids = [encode_text(encoding, one_piece, value.as_py()) for value in texts]
+            ids = [encode_text(rank_file, pattern, value.as_py()) for value in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([i.tobytes() for i in ids], pa.binary()),
                  pa.array([len(i) for i in ids], pa.int64())], ["token_ids", "n_tokens"])
