@@ -24,10 +24,10 @@ from sentencepiece import SentencePieceProcessor
 
 from chatlens.llm.frames import with_results
 
-SPACE = "▁"  # stands for a space in pieces
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-PAST_WORD_END = re.compile(f"[^{SPACE}]{SPACE}")
-CACHED_WORDS = 1_000_000  # about 250 MB
+MARK = "▁"  # stands for a space in the library's pieces and normalized texts
+WORD = re.compile(" *[^ ]+| +")
+PAST_WORD_END = re.compile("[^ ] ")
+CACHED_WORDS = 500_000  # about 90 MB
 CACHED_LENGTH = 64  # longer words are not remembered, so the cache stays small
 NO_PIECE = float("inf")
 AT_ONCE = 64  # texts
@@ -68,7 +68,7 @@ class PieceEncoder:
     def __init__(self, model_file: str, cached: int = CACHED_WORDS):
         self.library = library = SentencePieceProcessor(model_file=model_file)
         size = library.get_piece_size()
-        self.ids = {library.id_to_piece(i): i for i in range(size)
+        self.ids = {library.id_to_piece(i).replace(MARK, " "): i for i in range(size)
                     if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i)
                             or library.is_unused(i))}
         self.scores = {piece: -library.get_score(i) for piece, i in self.ids.items()}
@@ -149,22 +149,22 @@ class PieceEncoder:
 
     def check(self, words: list[str], ids: list[bytes]) -> None:
         """Compare the ids of ``words``, which stand in a row, with those of the library."""
-        text = "".join(words).replace(SPACE, " ")[1:]  # the library adds the first space
+        text = "".join(words)[1:]  # the library adds the first space
         if text and b"".join(ids) != np.array(self.library.encode(text), "<u4").tobytes():
             raise ValueError("the library encodes a text differently: not a merge-type vocabulary")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.  Those of words not met before are checked."""
-        normal = [self.library.normalize(t) for t in texts]
+        normal = [self.library.normalize(t).replace(MARK, " ") for t in texts]
         parts = [WORD.findall(t) if self.by_word else [t] * bool(t) for t in normal]
         new = {w for words in parts for w in words if w not in self.known}
         if len(self.known) + len(new) > self.cached:
             self.known, new = {}, {w for words in parts for w in words}
         words = list(new)
         if self.by_word:  # those of spaces alone would go together with the next
-            words.sort(key=lambda w: w[-1] == SPACE)
+            words.sort(key=lambda w: w[-1] == " ")
         ids = self.word_ids(words)
-        alone = next((i for i, w in enumerate(words) if w[-1] == SPACE), len(words)) if self.by_word else 0
+        alone = next((i for i, w in enumerate(words) if w[-1] == " "), len(words)) if self.by_word else 0
         self.check(words[:alone], ids[:alone])
         for i in range(alone, len(words)):
             self.check(words[i:i + 1], ids[i:i + 1])
@@ -192,8 +192,9 @@ def encode(df: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = load_encoder(model_file)
         for rows in batches:
-            texts = [t or "" for t in rows.to_pylist()]
-            encoded = [ids for at in range(0, len(texts), AT_ONCE) for ids in encoder.encode(texts[at:at + AT_ONCE])]
+            encoded = []
+            for at in range(0, len(rows), AT_ONCE):
+                encoded += encoder.encode([t or "" for t in rows[at:at + AT_ONCE].to_pylist()])
             ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                            pa.array(np.frombuffer(b"".join(encoded), "<i4")))
@@ -209,8 +210,10 @@ def decode(df: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
     """
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = load_encoder(model_file).library
+        library = SentencePieceProcessor(model_file=model_file)
         for rows in batches:
-            yield pa.array([library.decode(row or []) for row in rows.to_pylist()], pa.string())
+            flat, ends = rows.flatten().to_numpy(), np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+            yield pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)],
+                           pa.string())
 
     return with_results(df, F.struct(run(F.col(ids)).alias("decoded")), ["decoded"])

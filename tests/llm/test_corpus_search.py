@@ -41,6 +41,8 @@ def test_sentence_pieces_equal_the_library(spark):
         ids = library.encode(rows[row.doc_id][1] or "")
         assert row.piece_ids == ids and row.n_tokens == len(ids) and row.decoded == library.decode(ids)
     assert sentence_pieces.encode(table(spark, []), model).count() == 0
+    some = spark.createDataFrame([([1, 2],), (None,), ([],), (ids,)], "piece_ids array<int>")
+    assert [r.decoded for r in sentence_pieces.decode(some, model).collect()] == ["", "", "", library.decode(ids)]
 
 
 @pytest.mark.parametrize("cached,by_word", [(5, True), (1000, True), (1000, False)])
@@ -55,7 +57,7 @@ def test_words_merge_alike_however_they_are_kept(cached, by_word):
 def test_other_ids_than_those_of_the_library_are_refused():
     encoder = sentence_pieces.PieceEncoder(tokenizer_file("piece_bpe_32k.model"))
     with pytest.raises(ValueError):
-        encoder.check(["▁the"], [b"\x00\x00\x00\x00"])
+        encoder.check([" the"], [b"\x00\x00\x00\x00"])
 
 
 def plain_search(documents, items, k):
