@@ -27,7 +27,7 @@ from chatlens.llm.frames import with_results
 MARK = "▁"  # stands for a space in the library's pieces and normalized texts
 WORD = re.compile(" *[^ ]+| +")
 PAST_WORD_END = re.compile("[^ ] ")
-CACHED_WORDS = 500_000  # about 90 MB
+CACHED_WORDS = 350_000  # about 65 MB
 CACHED_LENGTH = 64  # longer words are not remembered, so the cache stays small
 NO_PIECE = float("inf")
 AT_ONCE = 64  # texts
