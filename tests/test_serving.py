@@ -69,7 +69,7 @@ def test_live_metrics_count_late_records_and_compact(spark, tmp_path):
                            trigger=DRAIN, compact_every=2).awaitTermination()
     messages = {r.metric: r.messages for r in live_metrics(spark, table).collect()}
     assert messages == {"sentiment": 3, "activity": 3}
-    assert "version=2" in list_dir(spark, f"{table}/compacted")
+    assert {"upto=1", "upto=3"} <= set(list_dir(spark, f"{table}/compacted"))
 
 
 def test_a_later_run_returns_its_own_rows(spark, small_dir, mid_dir, tmp_path):
