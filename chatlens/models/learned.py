@@ -46,12 +46,14 @@ def part_of(text: str) -> int:
 
 @dataclass
 class TextModel:
-    """Counts of each bucket (texts, total score, texts of each emotion) and two settings:
-    how strongly buckets are drawn to the mean, and how much they move a score."""
+    """Counts of each bucket (texts, total score, texts of each emotion) and three settings:
+    how strongly buckets are drawn to the mean, how much they move a score, and whether
+    they decide the emotion, which is else the most usual one."""
 
     counts: np.ndarray
     shrink: float = SHRINKS[0]
     weight: float = 0.0
+    by_label: bool = True
 
     def __post_init__(self):
         texts, total, labels = self.counts[:, 0], self.counts[:, 1] / UNIT, self.counts[:, 2:]
@@ -60,6 +62,7 @@ class TextModel:
         share = (labels[-1] + 1) / (texts[-1] + len(EMOTIONS))
         self.prior = np.log(share)
         self.evidence = np.log((labels + LABEL_SHRINK * share) / (texts[:, None] + LABEL_SHRINK)) - self.prior
+        self.evidence *= self.by_label
 
     def lean(self, found: list[int]) -> float:
         """How far the buckets of a text lie from the mean."""
@@ -140,20 +143,23 @@ def fit(examples: DataFrame) -> tuple[TextModel, dict] | None:
     gains = np.maximum(sums[:, 2], 0) ** 2 / np.maximum(sums[:, 3], 1e-12)
     best = int(np.argmax(gains))
     weight = round(float(max(sums[best, 2], 0) / max(sums[best, 3], 1e-12)), 2)
-    held_out = TextModel(counts[1:].sum(axis=0), SHRINKS[best], weight)
+    usual = int(np.argmax(counts[2:, -1, 2:].sum(axis=0)))
+    by_label = bool(sums[best, 4] > counts[1, -1, 2 + usual])
+    held_out = TextModel(counts[1:].sum(axis=0), SHRINKS[best], weight, by_label)
     texts, squares, product, leans, right = _errors(examples, 0, [held_out])[0].tolist()
     usual = int(np.argmax(counts[1:, -1, 2:].sum(axis=0)))
     report = {"held_out": int(texts), "squared_error": (squares - 2 * weight * product + weight**2 * leans) / max(texts, 1),
               "constant_squared_error": squares / max(texts, 1), "right_emotions": right / max(texts, 1),
               "constant_right_emotions": float(counts[0, -1, 2 + usual] / max(texts, 1))}
-    return TextModel(counts.sum(axis=0), SHRINKS[best], weight), report
+    return TextModel(counts.sum(axis=0), SHRINKS[best], weight, by_label), report
 
 
 def save(spark: SparkSession, model: TextModel, report: dict, target: str) -> None:
     """Write the model and its report as the next version at ``target``."""
     used = np.flatnonzero(model.counts[:, 0])
-    rows = pa.table([pa.array([model.shrink] * len(used)), pa.array([model.weight] * len(used)), pa.array(used),
-                     *map(pa.array, model.counts[used].T)], ["shrink", "weight", *COLUMNS[1:]])
+    rows = pa.table([pa.array([model.shrink] * len(used)), pa.array([model.weight] * len(used)),
+                     pa.array([model.by_label] * len(used)), pa.array(used), *map(pa.array, model.counts[used].T)],
+                    ["shrink", "weight", "by_label", *COLUMNS[1:]])
     write_version(spark.createDataFrame([report]), f"{target}/report")
     write_version(spark.createDataFrame(rows), f"{target}/model")
 
@@ -163,7 +169,7 @@ def load(spark: SparkSession, target: str) -> TextModel:
     table = spark.read.parquet(newest_version(spark, f"{target}/model")).toArrow()
     counts = np.zeros((BUCKETS + 1, 2 + len(EMOTIONS)), dtype=np.int64)
     counts[table.column("bucket").to_numpy()] = np.stack([table.column(c).to_numpy() for c in COLUMNS[2:]], axis=1)
-    return TextModel(counts, table.column("shrink")[0].as_py(), table.column("weight")[0].as_py())
+    return TextModel(counts, *(table.column(c)[0].as_py() for c in ("shrink", "weight", "by_label")))
 
 
 def load_report(spark: SparkSession, target: str) -> DataFrame:

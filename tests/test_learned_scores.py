@@ -44,7 +44,9 @@ def test_model_beats_the_constant_answer_and_can_be_saved(spark, examples, tmp_p
 def test_noise_is_answered_by_the_mean(spark):
     rng = random.Random(9)
     rows = [(f"w{rng.randrange(50)} w{rng.randrange(50)}", rng.uniform(-1, 1), rng.choice(EMOTIONS)) for _ in range(800)]
-    _, report = learned.fit(spark.createDataFrame(rows, "content string, sentiment double, emotion string"))
+    model, report = learned.fit(spark.createDataFrame(rows, "content string, sentiment double, emotion string"))
+    if not model.by_label:
+        assert len({model.score(text)[1] for text, *_ in rows}) == 1
     assert report["squared_error"] <= 1.1 * report["constant_squared_error"]
 
 
