@@ -17,7 +17,8 @@ def audience_overlap(messages: DataFrame, block: int = BLOCK) -> DataFrame:
     ``messages`` has channel and chatter_name; rows without either go.  Chatters who
     visit the same channels are counted together before pairs are made, and pairs are
     made only of channels that some chatter has in common.  Chatters in very many
-    channels are dealt out to tasks by blocks of them.
+    channels are dealt out to tasks by blocks of them.  The short lists grow into many
+    pairs, so they go to all ``spark.sql.shuffle.partitions`` tasks and not to a few.
     """
     visits = messages.where("channel is not null and chatter_name is not null") \
         .select("channel", "chatter_name").distinct()
@@ -28,9 +29,10 @@ def audience_overlap(messages: DataFrame, block: int = BLOCK) -> DataFrame:
     blocks = F.sequence(F.lit(0), F.floor((F.size("channels") - 1) / block).cast("int"))
     dealt = many.withColumn("i", F.explode(blocks)).withColumn("j", F.explode(F.filter(blocks, lambda j: j >= F.col("i")))) \
         .select(F.slice("channels", F.col("i") * block + 1, F.lit(block)).alias("a"),
-                F.slice("channels", F.col("j") * block + 1, F.lit(block)).alias("b"), "chatters", "i", "j") \
-        .repartition("a", "b").drop("i", "j")
-    lists = few.select(F.col("channels").alias("a"), F.col("channels").alias("b"), "chatters").unionByName(dealt)
+                F.slice("channels", F.col("j") * block + 1, F.lit(block)).alias("b"), "chatters")
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = few.select(F.col("channels").alias("a"), F.col("channels").alias("b"), "chatters").unionByName(dealt) \
+        .repartition(tasks, "a", "b")
     pairs = lists.withColumn("channel_a", F.explode("a")) \
         .withColumn("channel_b", F.explode(F.filter("b", lambda b: b > F.col("channel_a")))) \
         .groupBy("channel_a", "channel_b").agg(F.sum("chatters").alias("shared"))
