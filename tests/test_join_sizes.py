@@ -5,8 +5,13 @@ import json
 
 import pytest
 
+from chatlens.models.lexicon import LexiconBackend
+from chatlens.operators.broadcasts import scoring_cost
+from chatlens.operators.emote_filter import Dictionary, drop_emote_messages, kept_messages
 from chatlens.operators.messages import parse_messages
-from chatlens.operators.scoring import attach_scores, parse_replies
+from chatlens.operators.scoring import attach_scores, classify, parse_replies
+from chatlens.operators.stale_filter import stale_decisions
+from chatlens.streaming.enrich import enrich_messages
 
 
 @pytest.fixture
@@ -17,7 +22,7 @@ def chat(spark, tmp_path):
     spark.createDataFrame(rows, "record_id long, record_time timestamp, value binary") \
         .write.parquet(str(tmp_path / "chat_records.parquet"))
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
     yield spark.read.parquet(str(tmp_path / "chat_records.parquet"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
@@ -34,6 +39,17 @@ def test_parsed_chat_is_not_broadcast(chat, capsys):
     assert "Join" in plan and "Broadcast" not in plan
 
 
+def scored(chat, names, replies):
+    return enrich_messages(kept_messages(chat, names), LexiconBackend())
+
+
+@pytest.mark.parametrize("job", [scored])
+def test_jobs_do_not_broadcast_chat(spark, chat, capsys, job):
+    names = spark.createDataFrame([("x", "gg")], "channel string, emote string")
+    replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
+    assert "BroadcastExchange" not in planned(job(chat, Dictionary(names), replies), capsys)
+
+
 def test_replies_are_parsed_once_before_a_filter(spark, capsys):
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
     plan = planned(attach_scores(parse_replies(replies)).where("not failed"), capsys)
