@@ -43,7 +43,11 @@ def scored(chat, names, replies):
     return enrich_messages(kept_messages(chat, names), LexiconBackend())
 
 
-@pytest.mark.parametrize("job", [scored])
+def classified(chat, names, replies):
+    return classify(parse_messages(drop_emote_messages(chat, names)), LexiconBackend())
+
+
+@pytest.mark.parametrize("job", [scored, classified])
 def test_jobs_do_not_broadcast_chat(spark, chat, capsys, job):
     names = spark.createDataFrame([("x", "gg")], "channel string, emote string")
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
