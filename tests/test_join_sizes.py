@@ -51,7 +51,11 @@ def filtered_by_built_names(chat, names, replies):
     return drop_emote_messages(chat, names, "lower", ("record_id", "channel", "value"), 0)
 
 
-@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names])
+def cost(chat, names, replies):
+    return scoring_cost(parse_messages(chat), replies)
+
+
+@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, cost])
 def test_jobs_do_not_broadcast_chat(spark, chat, capsys, job):
     names = spark.createDataFrame([("x", "gg")], "channel string, emote string")
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
