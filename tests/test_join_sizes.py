@@ -55,7 +55,12 @@ def cost(chat, names, replies):
     return scoring_cost(parse_messages(chat), replies)
 
 
-@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, cost])
+def stale(chat, names, replies):
+    files = "file_id long, channel string, version long, written_at timestamp, body string"
+    return stale_decisions(chat, chat.sparkSession.createDataFrame([], files))
+
+
+@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, cost, stale])
 def test_jobs_do_not_broadcast_chat(spark, chat, capsys, job):
     names = spark.createDataFrame([("x", "gg")], "channel string, emote string")
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
