@@ -51,6 +51,10 @@ def filtered_by_built_names(chat, names, replies):
     return drop_emote_messages(chat, names, "lower", ("record_id", "channel", "value"), 0)
 
 
+def filtered_by_channel(chat, names, replies):
+    return drop_emote_messages(chat, names, "exact", ("record_id", "value"), 0)
+
+
 def cost(chat, names, replies):
     return scoring_cost(parse_messages(chat), replies)
 
@@ -60,7 +64,7 @@ def stale(chat, names, replies):
     return stale_decisions(chat, chat.sparkSession.createDataFrame([], files))
 
 
-@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, cost, stale])
+@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, cost, stale, filtered_by_channel])
 def test_jobs_do_not_broadcast_chat(spark, chat, capsys, job):
     names = spark.createDataFrame([("x", "gg")], "channel string, emote string")
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
