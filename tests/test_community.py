@@ -97,3 +97,9 @@ def test_corrected_figures_are_those_of_the_trend(spark, mid_dir):
     assert late.join(trend, ["bucket_start", "messages"]).where(
         F.abs(late.avg_sentiment - trend.avg_sentiment) > 1e-9).isEmpty()
     assert late.join(trend, ["bucket_start", "messages"]).count() == late.count() > 0
+
+
+def test_pairs_of_channels_are_made_in_all_tasks(spark, capsys):
+    visits = spark.createDataFrame([("a", "x"), ("b", "x")], "channel string, chatter_name string")
+    audience_overlap(visits).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
