@@ -15,7 +15,7 @@ def as_of_join(rows: DataFrame, states: DataFrame, keys: list[str], time: str, w
     itself); states of one key do not overlap.  Rows without a state go.  Time is cut
     into slices of ``width``, and a row meets only the states of its own slice: those
     that changed in it and the one before.  A key with very many rows is therefore
-    spread over its slices.
+    spread over its slices.  States grow with their slices and are never broadcast.
     """
     micros = interval_micros(width)
 
@@ -29,5 +29,5 @@ def as_of_join(rows: DataFrame, states: DataFrame, keys: list[str], time: str, w
     held = held.where(F.col("_from") <= F.col("_to")) \
         .withColumn("_slice", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
     within = (F.col(time) >= F.col("since")) & (F.col("until").isNull() | (F.col(time) < F.col("until")))
-    return rows.withColumn("_slice", slice_of(F.col(time))).join(held, [*keys, "_slice"]).where(within) \
+    return rows.withColumn("_slice", slice_of(F.col(time))).join(held.hint("shuffle_hash"), [*keys, "_slice"]).where(within) \
         .drop("_slice", "since", "until")

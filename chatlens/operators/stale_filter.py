@@ -61,11 +61,12 @@ def stale_decisions(records: DataFrame, files: DataFrame) -> DataFrame:
     Copies of a record give one row.  Messages without a channel, or of one without a
     readable dictionary, never change.
     """
+    # Names are many times the size of their compressed files, so they are not broadcast.
     timeline, spans = versions_over_time(files)
     rows = prepare(records, "exact").select("record_id", "record_time", F.col("_channel").alias("channel"), "_tokens")
     placed = as_of_join(rows, timeline, ["channel"], "record_time").where("step <> last_step")
     used = placed.withColumn("emote", F.explode(F.array_distinct("_tokens"))).drop("_tokens") \
-        .join(spans, ["channel", "emote"])
+        .join(spans.hint("shuffle_hash"), ["channel", "emote"])
 
     def held_at(step: str):
         return F.bool_or(F.exists("spans", lambda s: F.col(step).between(s.first, s.last)))
