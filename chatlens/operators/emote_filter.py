@@ -7,12 +7,13 @@ Two physical plans give the same rows:
 
 * **Set lookup (default).**  A dictionary of at most ``SET_LOOKUP_LIMIT`` names
   is checked with ``exists(tokens, t -> t IN (...))``, which Spark compiles to
-  a hashed ``InSet``.  No shuffle, no state; the records stream through one
-  narrow stage.  The size is checked before the names leave the cluster.
+  a hashed ``InSet``, with no join and no state.  The size is checked before the
+  names leave the cluster.
 * **Join.**  Larger dictionaries: tokens are exploded with their record id,
-  equi-joined with the dictionary (broadcast by AQE when small, otherwise a
-  shuffle join that AQE splits when a token is hot), and the hit ids are
-  removed with an anti-join.
+  equi-joined with the dictionary by a shuffle (AQE splits it when a token is
+  hot), and the records with a hit are left out.  Neither the names nor the hits
+  are broadcast: their size is guessed far too low from compressed files, and
+  they would all pass through the driver.
 
 Per-channel dictionaries use the same two plans keyed by (channel, name).
 """
@@ -143,7 +144,7 @@ def flag_emote_records(prepared: DataFrame, dictionary: Dictionary,
         return compute_once(prepared, "_has_emote",
                             _set_predicate("_tokens", channel, global_names, keys))
     hits = _join_hits(prepared, dictionary)
-    return (prepared.join(hits, "record_id", "left")
+    return (prepared.join(hits.hint("shuffle_hash"), "record_id", "left")
                     .withColumn("_has_emote", F.coalesce(F.col("_hit"), F.lit(False)))
                     .drop("_hit"))
 
@@ -154,15 +155,15 @@ def _join_hits(prepared: DataFrame, dictionary: Dictionary) -> DataFrame:
                                F.explode(F.array_distinct("_tokens")).alias("_token"))
     names = dictionary.names
     if not dictionary.scoped:
-        matched = exploded.join(names.select(F.col("emote").alias("_token")).distinct(), "_token")
+        matched = exploded.join(names.select(F.col("emote").alias("_token")).distinct().hint("shuffle_hash"), "_token")
     else:
         everywhere = names.where(F.col("channel").isNull()).select(F.col("emote").alias("_token"))
         scoped = (names.where(F.col("channel").isNotNull())
                        .select(F.col("channel").alias("_channel"), F.col("emote").alias("_token")))
-        matched = exploded.join(everywhere.distinct(), "_token").select("record_id")
+        matched = exploded.join(everywhere.distinct().hint("shuffle_hash"), "_token").select("record_id")
         if "_channel" in exploded.columns:
             matched = matched.unionByName(
-                exploded.join(scoped.distinct(), ["_channel", "_token"]).select("record_id"))
+                exploded.join(scoped.distinct().hint("shuffle_hash"), ["_channel", "_token"]).select("record_id"))
     return matched.select("record_id").distinct().withColumn("_hit", F.lit(True))
 
 

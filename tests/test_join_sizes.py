@@ -71,6 +71,21 @@ def test_jobs_do_not_broadcast_chat(spark, chat, capsys, job):
     assert "BroadcastExchange" not in planned(job(chat, Dictionary(names), replies), capsys)
 
 
+FILES = "file_id long, channel string, version long, written_at timestamp, body string"
+
+
+def stale_by_files(chat, names, replies):
+    row = (1, "x", 1, dt.datetime(2026, 3, 1), '["gg"]')
+    return stale_decisions(chat, chat.sparkSession.createDataFrame([row], FILES))
+
+
+@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, filtered_by_channel, stale_by_files])
+def test_names_and_scores_that_look_small_are_not_broadcast(spark, chat, capsys, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100m")  # far above every size here
+    names = spark.createDataFrame([("x", "gg")], "channel string, emote string")
+    assert "BroadcastExchange" not in planned(job(chat, Dictionary(names), None), capsys)
+
+
 def test_replies_are_parsed_once_before_a_filter(spark, capsys):
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
     plan = planned(attach_scores(parse_replies(replies)).where("not failed"), capsys)
