@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.json import compute_once, string_field
 from chatlens.functions.text import tokens as split_tokens
 from chatlens.operators.messages import filter_content, parsed_message_columns, with_doc
-from chatlens.sources.records import distinct_records
+from chatlens.sources.records import by_record, distinct_records
 
 SET_LOOKUP_LIMIT = 100_000
 
@@ -176,7 +176,7 @@ def drop_emote_messages(records: DataFrame, dictionary: Dictionary,
     ``set_lookup_limit`` overrides the size up to which the set-lookup plan is
     used (the join plan beyond it).
     """
-    flagged = flag_emote_records(prepare(records, channel_rule), dictionary, set_lookup_limit)
+    flagged = flag_emote_records(prepare(by_record(records), channel_rule), dictionary, set_lookup_limit)
     kept = flagged.where(~F.col("_has_emote"))
     out = [c if c != "channel" else F.col("_channel").alias("channel") for c in columns]
     return distinct_records(kept.select(*out))
@@ -186,7 +186,7 @@ def kept_messages(records: DataFrame, dictionary: Dictionary,
                   set_lookup_limit: int | None = None) -> DataFrame:
     """Parsed messages (as ``parse_messages`` gives them) of the records the
     flat filter keeps; each record is parsed once for both steps."""
-    flagged = flag_emote_records(prepare(records), dictionary, set_lookup_limit)
+    flagged = flag_emote_records(prepare(by_record(records)), dictionary, set_lookup_limit)
     rows = flagged.where(~F.col("_has_emote")).select(*parsed_message_columns(F.col("_doc")))
     return distinct_records(rows, "message_id")
 

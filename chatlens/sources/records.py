@@ -34,6 +34,19 @@ def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     return df.distinct()
 
 
+def by_record(records: DataFrame, key: str = "record_id") -> DataFrame:
+    """Deal the records of a batch out by their key to all ``spark.sql.shuffle.partitions``
+    tasks.
+
+    Removing copies and joining on the key then need no other shuffle.  The number is
+    given, as adaptive execution would merge these tasks into few large ones, each of
+    which holds its rows several times over while copies are removed.
+    """
+    if records.isStreaming:
+        return records
+    return records.repartition(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """message_id, value as UTF-8 text (unchanged), timestamp (record time)."""
     decoded = records.select(

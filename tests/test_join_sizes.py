@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatlens.models.lexicon import LexiconBackend
 from chatlens.operators.broadcasts import scoring_cost
@@ -86,6 +87,18 @@ def test_names_and_scores_that_look_small_are_not_broadcast(spark, chat, capsys,
     assert "BroadcastExchange" not in planned(job(chat, Dictionary(names), None), capsys)
 
 
+@pytest.mark.parametrize("limit", [0, None])
+def test_kept_records_stay_dealt_by_id(spark, chat, limit):
+    """All shuffle tasks share the removal of copies, and it moves the kept rows no more."""
+    names = spark.createDataFrame([("gg",)], "emote string")
+    rows = parse_messages(drop_emote_messages(chat.union(chat), Dictionary(names), set_lookup_limit=limit))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.rdd.getNumPartitions() == tasks
+    found = rows.select("message_id", F.spark_partition_id().alias("task")).toPandas()
+    dealt = spark.range(20_000).repartition(tasks, "id").select("id", F.spark_partition_id().alias("task")).toPandas()
+    assert dict(zip(found.message_id, found.task)) == dict(zip(dealt.id, dealt.task)) and len(found) == 20_000
+
+
 def test_replies_are_parsed_once_before_a_filter(spark, capsys):
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
     plan = planned(attach_scores(parse_replies(replies)).where("not failed"), capsys)
