@@ -19,7 +19,8 @@ def with_broadcast(messages: DataFrame, gap: str = DEFAULT_GAP) -> DataFrame:
     without a channel or time go.  Time is cut into slices as long as the gap.  No pause
     inside a slice is longer, so a slice belongs to one broadcast whole, and only its
     first and last message decide whether it goes on from the slice before.  No task
-    ever sees all messages of a channel.
+    ever sees all messages of a channel, and neither side of the join is broadcast: their
+    size is guessed far too low from compressed files.
     """
     width = interval_micros(gap)
     rows = messages.where(F.col("channel").isNotNull() & F.col("timestamp").isNotNull()) \
@@ -31,7 +32,7 @@ def with_broadcast(messages: DataFrame, gap: str = DEFAULT_GAP) -> DataFrame:
     whole = Window.partitionBy("channel", "_number")
     borders = slices.withColumn("_number", number).select(
         "channel", "_slice", F.min("first").over(whole).alias("started_at"), F.max("last").over(whole).alias("ended_at"))
-    return rows.join(borders, ["channel", "_slice"]).drop("_slice")
+    return rows.join(borders.hint("merge"), ["channel", "_slice"]).drop("_slice")
 
 
 def broadcast_summary(messages: DataFrame, gap: str = DEFAULT_GAP) -> DataFrame:
@@ -83,8 +84,8 @@ def scoring_cost(messages: DataFrame, replies: DataFrame, gap: str = DEFAULT_GAP
     names = ("prompt_tokens", "completion_tokens")
     of_message = replies.select("message_id", *[tokens(n) for n in names]) \
         .groupBy("message_id").agg(F.count("*").alias("replies"), *[F.sum(n).alias(n) for n in names])
-    sums = messages.where("channel is not null").select("message_id", "channel").join(of_message, "message_id", "left") \
+    sums = messages.where("channel is not null").select("message_id", "channel").join(of_message.hint("merge"), "message_id", "left") \
         .groupBy("channel").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("replies", *names)])
     total = F.col(names[0]) + F.col(names[1])
-    return broadcast_hours(messages, gap).join(sums, "channel").select(
+    return broadcast_hours(messages, gap).join(sums.hint("merge"), "channel").select(
         "channel", "hours", "replies", *names, F.try_divide(total, "hours").alias("tokens_per_hour"))

@@ -80,11 +80,12 @@ def stale_by_files(chat, names, replies):
     return stale_decisions(chat, chat.sparkSession.createDataFrame([row], FILES))
 
 
-@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, filtered_by_channel, stale_by_files])
+@pytest.mark.parametrize("job", [scored, classified, filtered_by_built_names, filtered_by_channel, stale_by_files, cost])
 def test_names_and_scores_that_look_small_are_not_broadcast(spark, chat, capsys, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100m")  # far above every size here
     names = spark.createDataFrame([("x", "gg")], "channel string, emote string")
-    assert "BroadcastExchange" not in planned(job(chat, Dictionary(names), None), capsys)
+    replies = spark.createDataFrame([(1, 1, 200, "{}")], "reply_id long, message_id long, status int, body string")
+    assert "BroadcastExchange" not in planned(job(chat, Dictionary(names), replies), capsys)
 
 
 @pytest.mark.parametrize("limit", [0, None])
