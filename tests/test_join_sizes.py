@@ -12,6 +12,7 @@ from chatlens.operators.emote_filter import Dictionary, drop_emote_messages, kep
 from chatlens.operators.messages import parse_messages
 from chatlens.operators.scoring import attach_scores, classify, parse_replies
 from chatlens.operators.stale_filter import stale_decisions
+from chatlens.plans.scoring_jobs import rescored_messages
 from chatlens.streaming.enrich import enrich_messages
 
 
@@ -88,6 +89,10 @@ def test_names_and_scores_that_look_small_are_not_broadcast(spark, chat, capsys,
     assert "BroadcastExchange" not in planned(job(chat, Dictionary(names), replies), capsys)
 
 
+def test_scores_of_landed_replies_are_not_broadcast(spark, small_dir, capsys):
+    assert "BroadcastExchange" not in planned(rescored_messages(spark, small_dir), capsys)
+
+
 @pytest.mark.parametrize("limit", [0, None])
 def test_kept_records_stay_dealt_by_id(spark, chat, limit):
     """All shuffle tasks share the removal of copies, and it moves the kept rows no more."""
