@@ -7,8 +7,9 @@ Two physical plans give the same rows:
 
 * **Set lookup (default).**  A dictionary of at most ``SET_LOOKUP_LIMIT`` names
   is checked with ``exists(tokens, t -> t IN (...))``, which Spark compiles to
-  a hashed ``InSet``, with no join and no state.  The size is checked before the
-  names leave the cluster.
+  a hashed ``InSet``, with no join and no state.  The names become part of the
+  plan, which the driver holds several times over, some 5 KB for each name; that
+  is why the limit is low.
 * **Join.**  Larger dictionaries: tokens are exploded with their record id,
   equi-joined with the dictionary by a shuffle (AQE splits it when a token is
   hot), and the records with a hit are left out.  Neither the names nor the hits
@@ -31,7 +32,7 @@ from chatlens.functions.text import tokens as split_tokens
 from chatlens.operators.messages import filter_content, parsed_message_columns, with_doc
 from chatlens.sources.records import by_record, distinct_records
 
-SET_LOOKUP_LIMIT = 100_000
+SET_LOOKUP_LIMIT = 10_000
 
 
 @dataclass(frozen=True)

@@ -93,6 +93,12 @@ def test_scores_of_landed_replies_are_not_broadcast(spark, small_dir, capsys):
     assert "BroadcastExchange" not in planned(rescored_messages(spark, small_dir), capsys)
 
 
+def test_names_of_a_large_dictionary_stay_out_of_the_plan(spark, chat, capsys):
+    names = spark.range(20_000).select(F.concat(F.lit("emote"), "id").alias("emote"))
+    plan = planned(kept_messages(chat, Dictionary(names)), capsys)
+    assert "Join" in plan and "emote19999" not in plan and " IN (emote" not in plan and "INSET emote" not in plan
+
+
 @pytest.mark.parametrize("limit", [0, None])
 def test_kept_records_stay_dealt_by_id(spark, chat, limit):
     """All shuffle tasks share the removal of copies, and it moves the kept rows no more."""
