@@ -184,12 +184,15 @@ def drop_emote_messages(records: DataFrame, dictionary: Dictionary,
 
 
 def kept_messages(records: DataFrame, dictionary: Dictionary,
-                  set_lookup_limit: int | None = None) -> DataFrame:
+                  set_lookup_limit: int | None = None, columns=("*",)) -> DataFrame:
     """Parsed messages (as ``parse_messages`` gives them) of the records the
-    flat filter keeps; each record is parsed once for both steps."""
+    flat filter keeps; each record is parsed once for both steps.
+
+    ``columns`` names those that are needed, message_id among them: the fewer there are,
+    the less is held while copies are removed."""
     flagged = flag_emote_records(prepare(by_record(records)), dictionary, set_lookup_limit)
     rows = flagged.where(~F.col("_has_emote")).select(*parsed_message_columns(F.col("_doc")))
-    return distinct_records(rows, "message_id")
+    return distinct_records(rows.select(*columns), "message_id")
 
 
 def _joined_uses(rows: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -7,12 +7,16 @@ columns a job needs, which keeps the shuffle narrow.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlens.session import allow_repeated_keys
 
+TASK_RECORDS = 100_000  # records that one task holds at most while it removes copies
+
 
 def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per key.
@@ -36,7 +40,11 @@ def distinct_records(df: DataFrame, key: str = "record_id") -> DataFrame:
 
 def by_record(records: DataFrame, key: str = "record_id") -> DataFrame:
     """Deal the records of a batch out by their key to all ``spark.sql.shuffle.partitions``
-    tasks.
+    tasks, and to more where a task would get over ``TASK_RECORDS`` of a landed table.
+
+    The memory of a task thus stays the same however many records have landed.  Counting
+    them reads no column.  A micro-batch is not counted, as that would compute it twice;
+    its size is bounded by the stream's own settings.
 
     Removing copies and joining on the key then need no other shuffle.  The number is
     given, as adaptive execution would merge these tasks into few large ones, each of
@@ -44,7 +52,10 @@ def by_record(records: DataFrame, key: str = "record_id") -> DataFrame:
     """
     if records.isStreaming:
         return records
-    return records.repartition(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if records.inputFiles():
+        tasks = max(tasks, math.ceil(records.count() / TASK_RECORDS))
+    return records.repartition(tasks, key)
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from chatlens.operators.messages import parse_messages
 from chatlens.operators.scoring import attach_scores, classify, parse_replies
 from chatlens.operators.stale_filter import stale_decisions
 from chatlens.plans.scoring_jobs import rescored_messages
+from chatlens.sources import records
 from chatlens.streaming.enrich import enrich_messages
 
 
@@ -111,6 +112,11 @@ def test_kept_records_stay_dealt_by_id(spark, chat, limit):
     assert dict(zip(found.message_id, found.task)) == dict(zip(dealt.id, dealt.task)) and len(found) == 20_000
 
 
+def test_more_records_are_dealt_to_more_tasks(chat, monkeypatch):
+    monkeypatch.setattr(records, "TASK_RECORDS", 1000)
+    assert records.by_record(chat).rdd.getNumPartitions() == 20
+
+
 def test_replies_are_parsed_once_before_a_filter(spark, capsys):
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
     plan = planned(attach_scores(parse_replies(replies)).where("not failed"), capsys)
