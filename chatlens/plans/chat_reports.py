@@ -92,8 +92,8 @@ def emote_usage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_call_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: kept records, non-blank ones and distinct non-blank texts,
     the number of model calls when each distinct text is scored once."""
-    kept = emote_filter(spark, tables_dir)
-    parsed = M.parse_messages(kept)
+    parsed = EF.kept_messages(records(spark, tables_dir), flat_dictionary_from_files(spark, tables_dir),
+                              columns=("message_id", "channel", "content"))
     non_blank = ~is_blank(F.col("content"))
     return (parsed.groupBy("channel")
             .agg(F.count(F.lit(1)).alias("kept"),

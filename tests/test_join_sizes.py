@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from chatlens.operators.emote_filter import Dictionary, drop_emote_messages, kep
 from chatlens.operators.messages import parse_messages
 from chatlens.operators.scoring import attach_scores, classify, parse_replies
 from chatlens.operators.stale_filter import stale_decisions
+from chatlens.plans.chat_reports import model_call_estimate
 from chatlens.plans.scoring_jobs import rescored_messages
 from chatlens.sources import records
 from chatlens.streaming.enrich import enrich_messages
@@ -117,6 +119,16 @@ def test_more_records_are_dealt_to_more_tasks(chat, monkeypatch):
     assert records.by_record(chat).rdd.getNumPartitions() == 20
 
 
+def held(plan: str) -> set[str]:
+    """The columns by which rows are grouped, copies included."""
+    return {name for keys in re.findall(r"keys=\[(.*?)\]", plan) for name in re.findall(r"(\w+)#", keys)}
+
+
+def test_call_estimate_holds_only_what_it_counts(spark, small_dir, capsys):
+    found = held(planned(model_call_estimate(spark, small_dir), capsys))
+    assert {"channel", "content"} <= found and not found & {"value", "record_time", "timestamp", "chatter_name"}
+
+
 def test_replies_are_parsed_once_before_a_filter(spark, capsys):
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
     plan = planned(attach_scores(parse_replies(replies)).where("not failed"), capsys)
