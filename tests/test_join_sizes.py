@@ -129,6 +129,11 @@ def test_call_estimate_holds_only_what_it_counts(spark, small_dir, capsys):
     assert {"channel", "content"} <= found and not found & {"value", "record_time", "timestamp", "chatter_name"}
 
 
+def test_rescoring_holds_only_the_columns_asked_for(spark, small_dir, capsys):
+    found = held(planned(rescored_messages(spark, small_dir, ("message_id", "content")), capsys))
+    assert "content" in found and not found & {"value", "record_time", "timestamp", "chatter_name"}
+
+
 def test_replies_are_parsed_once_before_a_filter(spark, capsys):
     replies = spark.createDataFrame([], "reply_id long, message_id long, status int, body string")
     plan = planned(attach_scores(parse_replies(replies)).where("not failed"), capsys)
