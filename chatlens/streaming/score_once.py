@@ -69,7 +69,7 @@ def start_scoring_once(spark: SparkSession, records: DataFrame, dictionary: Dict
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         if path_exists(spark, f"{sink}/batch_id={batch_id}/_SUCCESS"):
             return
-        kept = kept_messages(batch, dictionary).select("message_id", "content").persist()
+        kept = kept_messages(batch, dictionary, columns=("message_id", "content")).persist()
         try:
             write_once(score_batch(spark, kept, backend, store, batch_id), f"{sink}/batch_id={batch_id}")
         finally:
